@@ -26,11 +26,11 @@ def text_table(df: DataFrame, columns: list[str], sort_keys: list[Column]) -> Da
     )
     gathered = df.agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
 
+    def cell_length(i: int):
+        return lambda r: F.length(r["cells"][i])
+
     widths = [
-        F.greatest(
-            F.lit(len(c)),
-            F.coalesce(F.array_max(F.transform("rows", lambda r, i=i: F.length(r["cells"][i]))), F.lit(0)),
-        )
+        F.greatest(F.lit(len(c)), F.coalesce(F.array_max(F.transform("rows", cell_length(i))), F.lit(0)))
         for i, c in enumerate(columns)
     ]
 
