@@ -136,8 +136,8 @@ def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str |
                              trigger: dict | None = None, buckets: int = 16) -> DataFrame:
     """Hourly counts of distinct status events per (pipeline, UTC hour, status).
 
-    Redeliveries are dropped by streaming deduplication on the event id and the
-    counts are a streaming aggregation, both kept in the checkpointed state store
+    Redeliveries are dropped by streaming deduplication on (event id, group) and
+    the counts are a streaming aggregation, both kept in the checkpointed state store
     with no watermark, so events count however late they arrive.  Each batch's
     updated counts replace the stored ones (counts only grow, so the greatest
     wins and a replay changes nothing).  For long-running feeds use the RocksDB
@@ -146,9 +146,10 @@ def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str |
     state = _state_dir(spark, "run_status_hourly", source, file_glob)
     table, checkpoint = table or f"{state}/table", checkpoint or f"{state}/checkpoint"
     counts = (read_feed(spark, source, file_glob).where(is_status_change())
-              .dropDuplicates(["id"])
-              .groupBy(last_field("detail.stateMachineArn").alias("pipeline"),
-                       utc_hour("time").alias("hour"), F.col("detail.status").alias("status"))
+              .select("id", last_field("detail.stateMachineArn").alias("pipeline"),
+                      utc_hour("time").alias("hour"), F.col("detail.status").alias("status"))
+              .dropDuplicates(["id", "pipeline", "hour", "status"])
+              .groupBy("pipeline", "hour", "status")
               .agg(F.count(F.lit(1)).alias("events")))
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:
