@@ -55,13 +55,14 @@ def utc_text(ts: Column | str) -> Column:
     """A timestamp as UTC text 'dd-MM-yyyy HH:mm:ss'."""
     micros = F.unix_micros(_col(ts))
     seconds_of_day = F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_SECOND)).cast("int")
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d",
         F.date_format(utc_date(_col(ts)), "dd-MM-yyyy"),
         F.floor(seconds_of_day / 3600).cast("int"),
         F.floor(F.pmod(seconds_of_day, F.lit(3600)) / 60).cast("int"),
         F.pmod(seconds_of_day, F.lit(60)),
     )
+    return F.when(_col(ts).isNotNull(), text)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -102,3 +102,13 @@ def backup_recovery_merge(spark: SparkSession, folder: str, output: str | None =
 
     merged = merge(load(spark, folder, "form_rows"), load(spark, folder, "restored_rows"))
     return export_parquet(merged, output or work_path(spark, "exports", "recovered_submissions"))
+
+
+def anomaly_detection_rules(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Detect anomalies in the cleaned submissions and write the detection ledger."""
+    from fieldwatch.operators.cleaning import clean_submissions
+    from fieldwatch.operators.detection import detect_anomalies
+
+    clean = clean_submissions(load(spark, folder, "form_rows"))
+    detected = detect_anomalies(clean, load(spark, folder, "member_rows"), load(spark, folder, "participants"))
+    return export_parquet(detected, ledger or work_path(spark, "ledgers", "anomalies_detection"))

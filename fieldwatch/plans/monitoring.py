@@ -258,3 +258,20 @@ def machine_daily_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
 def late_status_events(spark: SparkSession, folder: str, lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Late status events per workflow."""
     return status.late_status_events(load(spark, folder, "status_changes"), lag)
+
+# ---- cleaning, detection and the form catalog -------------------------------
+
+
+def form_cleaning_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned submissions: the latest version per key, typed dates, copy counts."""
+    from fieldwatch.operators.cleaning import clean_submissions
+
+    return clean_submissions(load(spark, folder, "form_rows"))
+
+
+def clean_form_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Register every cleaned form and repeat-group file as a view; returns the table list."""
+    from fieldwatch.sources.catalog import load_form_tables
+
+    return load_form_tables(spark, load(spark, folder, "form_files"), load(spark, folder, "form_rows"),
+                            load(spark, folder, "member_rows"))
