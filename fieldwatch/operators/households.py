@@ -116,3 +116,10 @@ def household_components(links: DataFrame) -> DataFrame:
     return (labels.join(sizes, "label")
             .where(F.col("size") >= 2)
             .select("hhid", F.col("label").alias("component"), "size"))
+
+
+def participants_not_listed(participants: DataFrame, members: DataFrame) -> DataFrame:
+    """Roster ids that no member group lists (exact text), with their number of roster rows."""
+    roster = participants.groupBy("extid").agg(F.count(F.lit(1)).alias("roster_rows"))
+    listed = members.where(F.col("extid").isNotNull()).select("extid").distinct()
+    return roster.join(listed, "extid", "left_anti")

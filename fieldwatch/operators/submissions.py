@@ -164,3 +164,25 @@ def submission_delay_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataF
             .groupBy("path")
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
             .select("path", "rows", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours")))
+
+
+def stale_form_files(rows: DataFrame, files: DataFrame, as_of=DEFAULT_AS_OF, days: int = 14,
+                     prefix: str = FORM_PREFIX) -> DataFrame:
+    """Per selected file: last visit date, last receipt, days since the last visit and whether
+    no visit falls within ``days`` days of as_of (files without dated rows are stale)."""
+    day = Recent(as_of).day
+    last = (rows.where(is_form_file("path", prefix))
+            .groupBy("path")
+            .agg(F.max(visit_date("todays_date")).alias("last_visit_date"),
+                 F.max("submission_date").alias("last_submission")))
+    out = selected_form_files(files, prefix).join(last, "path", "left")
+    since = F.datediff(F.lit(day), F.col("last_visit_date")).cast("long")
+    return out.select("path", "fid", "last_visit_date", "last_submission", since.alias("days_since_visit"),
+                      F.coalesce(since > days, F.lit(True)).alias("stale"))
+
+
+def worker_daily_submissions(rows: DataFrame) -> DataFrame:
+    """Submissions per worker and visit date (repeats counted; rows without a date or worker skipped)."""
+    return (rows.select(null_tokens("wid").alias("wid"), visit_date("todays_date").alias("visit_date"))
+            .where(F.col("wid").isNotNull() & F.col("visit_date").isNotNull())
+            .groupBy("wid", "visit_date").agg(F.count(F.lit(1)).alias("submissions")))

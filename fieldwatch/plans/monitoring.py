@@ -142,6 +142,16 @@ def approx_submission_delay_quantiles(spark: SparkSession, folder: str) -> DataF
     """Approximate median and 90th percentile upload delay per form file."""
     return submissions.submission_delay_quantiles(load(spark, folder, "form_rows"))
 
+def stale_form_files(spark: SparkSession, folder: str, as_of=submissions.DEFAULT_AS_OF, days: int = 14) -> DataFrame:
+    """Form files without visits in the last ``days`` days."""
+    return submissions.stale_form_files(load(spark, folder, "form_rows"), load(spark, folder, "form_files"),
+                                        as_of, days)
+
+
+def worker_daily_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily submissions per fieldworker."""
+    return submissions.worker_daily_submissions(load(spark, folder, "form_rows"))
+
 # ---- households and roster -------------------------------------------------
 
 
@@ -171,6 +181,11 @@ def members_missing_from_roster(spark: SparkSession, folder: str) -> DataFrame:
                                                   load(spark, folder, "participants"))
 
 
+def participants_not_listed(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster ids that no member group lists."""
+    return households.participants_not_listed(load(spark, folder, "participants"), load(spark, folder, "member_rows"))
+
+
 def roster_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Roster ids on several rows and whether their safety status disagrees."""
     return households.roster_duplicates(load(spark, folder, "participants"))

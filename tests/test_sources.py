@@ -45,3 +45,22 @@ def test_empty_store_gives_no_rows(spark, scratch):
     files = list_store_files(spark, f"{scratch}/empty")
     assert submissions.selected_form_files(files).count() == 0
     assert read_csv_files(spark, f"{scratch}/empty", []).count() == 0
+
+
+def test_raw_histories_feed_the_run_jobs(spark, scratch):
+    from fieldwatch.operators import runs
+    from fieldwatch.sources.histories import read_raw_histories
+
+    # made-up run history in the workflow service's field names; the second event has no id
+    line = ('{"executionArn": "arn:x:states:r:0:execution:pipe:run1", "stateMachineArn": "arn:x:stateMachine:pipe", '
+            '"fetchedAt": "2024-01-02T00:00:00Z", "events": ['
+            '{"id": 1, "type": "ExecutionStarted", "timestamp": "2024-01-01T10:00:00Z"}, '
+            '{"type": "TaskStateEntered", "timestamp": "2024-01-01T10:00:05Z", '
+            '"stateEnteredEventDetails": {"name": "Extract", "input": "{}"}}, '
+            '{"id": 3, "type": "TaskFailed", "timestamp": "2024-01-01T10:00:09Z", '
+            '"taskFailedEventDetails": {"error": "States.Timeout", "cause": "slow"}}]}\n')
+    write(scratch, "histories/part-0.json", line)
+    histories = read_raw_histories(spark, f"{scratch}/histories")
+    got = [(r.id, r.step, r.status) for r in runs.step_outcomes(histories).collect()]
+    assert got == [(3, "Extract", "Failed")]
+    assert [r.error for r in runs.failure_causes_top(histories).collect()] == ["States.Timeout"]
