@@ -1,6 +1,7 @@
 SELECT execution_arn, state_machine_arn, status, start_time, stop_time, updated_at FROM (
   SELECT detail.executionArn AS execution_arn, detail.stateMachineArn AS state_machine_arn, detail.status AS status,
-    make_timestamp(detail.startDate * 1000) AS start_time, make_timestamp(detail.stopDate * 1000) AS stop_time,
+    timezone('UTC', make_timestamp(detail.startDate * 1000)) AS start_time,
+    timezone('UTC', make_timestamp(detail.stopDate * 1000)) AS stop_time,
     time AS updated_at,
     row_number() OVER (PARTITION BY detail.executionArn ORDER BY time DESC NULLS LAST,
       (detail.status <> 'RUNNING') DESC NULLS LAST, detail.status DESC NULLS LAST,

@@ -5,9 +5,9 @@ same table content whether a batch is applied once or twice:
 
 * ``append_new_keys`` appends only rows whose key is not yet in the table.
 * ``upsert_greatest`` keeps, per key, the row with the greatest rank.  The table
-  is partitioned into hash buckets of the key; a batch rewrites only the buckets
-  it touches (dynamic partition overwrite), after checkpointing the merged rows
-  so the rewrite never reads the files it replaces.
+  is partitioned by a function of the key (a hash bucket, or a day); a batch
+  rewrites only the partitions it touches (dynamic partition overwrite), after
+  checkpointing the merged rows so the rewrite never reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -38,12 +38,19 @@ def append_new_keys(rows: DataFrame, table: str, keys: Sequence[str],
 
 
 def upsert_greatest(rows: DataFrame, table: str, keys: Sequence[str], rank: Callable[[], Column],
-                    buckets: int = 64) -> None:
-    """Merge ``rows`` into ``table`` keeping the row of greatest ``rank()`` per key."""
+                    buckets: int = 64, partition: Callable[[], Column] | None = None) -> None:
+    """Merge ``rows`` into ``table`` keeping the row of greatest ``rank()`` per key.
+
+    Rows are stored in partitions named by ``partition()`` (a function of the key
+    columns, so a key never moves), by default a hash bucket of the key.  A
+    partition function with time locality (such as the day of an hourly key)
+    keeps each batch's rewrite to the recent partitions it touches.
+    """
     spark = rows.sparkSession
     shared_dir(spark)
     values = [c for c in rows.columns if c not in keys]
-    incoming = rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    part = partition() if partition else F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    incoming = rows.withColumn("bucket", part)
     if storage.exists(spark, table):
         current = (spark.read.parquet(table)
                    .join(incoming.select("bucket").distinct(), "bucket", "left_semi")

@@ -10,16 +10,18 @@ continuously running query.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fieldwatch.functions.dates import utc_hour
+from fieldwatch.functions.dates import utc_date, utc_hour
 from fieldwatch.functions.text import last_field
 from fieldwatch.operators.reports import failure_reports
 from fieldwatch.operators.status import WATCHED_PIPELINES, is_status_change, is_watched_failure
 from fieldwatch.plans.outbox import append_new_messages, read_outbox
 from fieldwatch.session import source_tag, work_path
-from fieldwatch.streaming.sinks import append_new_keys, read_table, upsert_greatest
+from fieldwatch.streaming.sinks import read_table, upsert_greatest
 
 
 def read_feed(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -67,35 +69,65 @@ def failed_status_stream(spark: SparkSession, source: str, file_glob: str | None
 DEDUP_COLUMNS = ("id", "source", "detail_type", "time", "execution_arn", "status", "received_at")
 
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """One row per event id: its earliest received_at; ties by (time, status, execution_arn), nulls first."""
-    best = F.min(F.struct("received_at", "time", F.col("detail.status").alias("status"),
-                          F.col("detail.executionArn").alias("execution_arn"), "source", "detail_type"))
-    return batch.groupBy("id").agg(best.alias("f")).select(
-        "id", "f.source", "f.detail_type", "f.time", "f.execution_arn", "f.status", "f.received_at")
+DEDUP_ORDER = ["received_at", "time", "status", "execution_arn", "source", "detail_type"]
+
+
+def _emit_first_arrival(forget_after_ms: int | None):
+    """Per event id: emit its first row once, remembering in keyed state that it was emitted."""
+
+    def emit(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        first = rows.sort_values(DEDUP_ORDER, na_position="first", kind="mergesort").head(1)
+        state.update((True,))
+        if forget_after_ms:
+            last_ms = int(pd.Timestamp(rows["received_at"].max()).value // 1_000_000)
+            state.setTimeoutTimestamp(max(last_ms + forget_after_ms, state.getCurrentWatermarkMs() + 1))
+        yield first[list(DEDUP_COLUMNS)]
+
+    return emit
 
 
 def status_event_dedup_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                               output: str | None = None, checkpoint: str | None = None,
-                              trigger: dict | None = None) -> DataFrame:
+                              trigger: dict | None = None, forget_after: str | None = None) -> DataFrame:
     """Keep each status event once, from its first arrival.
 
-    Each micro-batch is reduced to one row per id and appended only for ids the
-    output does not hold yet, so a replayed batch writes nothing twice.  The feed
-    is read in arrival order, so the first batch holding an id holds its first
-    arrival.
+    Events are grouped by id in a stateful operator whose state records that the
+    id was emitted: a later redelivery finds the flag with one state lookup, and
+    within a micro-batch the earliest arrival is chosen by (received_at, time,
+    status, execution_arn), nulls first.  State and the Parquet file sink commit
+    with the checkpoint, so a restart emits no id twice.  By default every id is
+    remembered (exact); ``forget_after`` (for example ``"30 days"``) drops an id's
+    state once the arrival watermark has passed its last arrival by that much.
     """
     state = _state_dir(spark, "status_dedup", source, file_glob)
     output, checkpoint = output or f"{state}/output", checkpoint or f"{state}/checkpoint"
-
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        append_new_keys(first_arrivals(batch), output, ["id"])
-
-    _run(read_feed(spark, source, file_glob).writeStream.foreachBatch(write_batch)
+    feed = read_feed(spark, source, file_glob).select(
+        "id", "source", "detail_type", "time", F.col("detail.executionArn").alias("execution_arn"),
+        F.col("detail.status").alias("status"), "received_at")
+    timeout, forget_ms = GroupStateTimeout.NoTimeout, None
+    if forget_after:
+        feed = feed.withWatermark("received_at", forget_after)
+        timeout = GroupStateTimeout.EventTimeTimeout
+        forget_ms = _interval_ms(spark, forget_after)
+    firsts = feed.groupBy("id").applyInPandasWithState(
+        _emit_first_arrival(forget_ms), feed.schema, "emitted boolean", "append", timeout)
+    _run(firsts.writeStream.format("parquet").option("path", output)
          .option("checkpointLocation", checkpoint), trigger)
     return spark.read.parquet(output).select(*DEDUP_COLUMNS)
 
 
+def _interval_ms(spark: SparkSession, text: str) -> int:
+    """Milliseconds in an interval text such as '30 days'."""
+    return int(spark.range(1).select(F.expr(f"unix_millis(TIMESTAMP'1970-01-01 00:00:00' + INTERVAL {text})"))
+               .first()[0])
+
+
 LATEST_COLUMNS = ("execution_arn", "state_machine_arn", "status", "start_time", "stop_time", "updated_at")
 
 
@@ -133,15 +165,16 @@ def run_status_latest_stream(spark: SparkSession, source: str, file_glob: str |
 
 def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                              table: str | None = None, checkpoint: str | None = None,
-                             trigger: dict | None = None, buckets: int = 16) -> DataFrame:
+                             trigger: dict | None = None) -> DataFrame:
     """Hourly counts of distinct status events per (pipeline, UTC hour, status).
 
     Redeliveries are dropped by streaming deduplication on (event id, group) and
     the counts are a streaming aggregation, both kept in the checkpointed state store
     with no watermark, so events count however late they arrive.  Each batch's
     updated counts replace the stored ones (counts only grow, so the greatest
-    wins and a replay changes nothing).  For long-running feeds use the RocksDB
-    state store provider.
+    wins and a replay changes nothing).  The table is partitioned by day, so a
+    batch rewrites only the days it touched.  For long-running feeds use the
+    RocksDB state store provider.
     """
     state = _state_dir(spark, "run_status_hourly", source, file_glob)
     table, checkpoint = table or f"{state}/table", checkpoint or f"{state}/checkpoint"
@@ -153,7 +186,8 @@ def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str |
               .agg(F.count(F.lit(1)).alias("events")))
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:
-        upsert_greatest(batch, table, ["pipeline", "hour", "status"], lambda: F.col("events"), buckets)
+        upsert_greatest(batch, table, ["pipeline", "hour", "status"], lambda: F.col("events"),
+                        partition=lambda: F.date_format(utc_date("hour"), "yyyy-MM-dd"))
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint), trigger)

@@ -96,3 +96,10 @@ def test_failure_report_matches_run_bounds(spark, data_dir):
         assert sections[1] == f"*Start time:* {r.start_time}" and sections[2] == f"*End time:* {r.end_time}"
         assert len(sections) == 3 + len(r.steps)
     assert Counter(len(r.steps) > 0 for r in reports)[True] > 0
+
+
+def test_dedup_stream_with_state_expiry(spark, data_dir, scratch, feed):
+    out = run_twice(feed, lambda f, **p: status_feed.status_event_dedup_stream(spark, f, forget_after="30 days", **p),
+                    output=f"{scratch}/o", checkpoint=f"{scratch}/c")
+    _, expected = duckdb_rows(f"{data_dir}/odd", reference_sql()["status_event_dedup_stream"])
+    assert spark_rows(out) == expected
