@@ -3,7 +3,7 @@
 The cleaning keeps one row per submission key, the latest version by receipt
 time, and records how many copies and distinct versions the key had.  Visit
 dates are typed, missing-value tokens become null, and a visit dated after its
-server receipt (a device clock running ahead) is flagged.  Both reductions are
+server receipt (a device clock running ahead) is flagged.  The reductions are
 aggregations with map-side combining, so a key sent many times stays cheap.
 """
 
@@ -22,15 +22,24 @@ CLEAN_COLUMNS = ("path", "fid", "key", "visit_date", "submission_date", "wid", "
 
 
 def clean_submissions(rows: DataFrame) -> DataFrame:
-    """One cleaned row per key with copies, versions and a device-clock flag."""
-    distinct_rows = rows.groupBy(*VERSION_ORDER, "key").agg(F.count(F.lit(1)).alias("n"))
-    per_key = distinct_rows.groupBy("key").agg(
-        F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"),
-        F.max(F.struct(*VERSION_ORDER)).alias("v"))
+    """One cleaned row per key with copies, versions and a device-clock flag.
+
+    The latest version and the copy count come from one aggregation per key;
+    distinct versions are counted only for keys with several copies, so whole
+    rows of single-copy keys are never grouped on all their columns.
+    """
+    per_key = rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(F.struct(*VERSION_ORDER)).alias("v"))
+    repeated = per_key.where(F.col("copies") > 1).select("key")
+    versions = (rows.join(repeated, "key", "left_semi")
+                .groupBy("key", *VERSION_ORDER).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("key").agg(F.count(F.lit(1)).alias("versions")))
+    merged = per_key.join(versions, "key", "left")
     visit = visit_date("v.todays_date")
-    return per_key.select(
+    return merged.select(
         F.col("v.path").alias("path"), file_stem("v.path").alias("fid"), "key",
         visit.alias("visit_date"), F.col("v.submission_date").alias("submission_date"),
         F.trim(null_tokens("v.wid")).alias("wid"), F.trim(null_tokens("v.hhid")).alias("hhid"),
-        F.col("v.fields_json").alias("fields_json"), "copies", "versions",
+        F.col("v.fields_json").alias("fields_json"), "copies",
+        F.coalesce(F.col("versions"), F.lit(1)).cast("long").alias("versions"),
         F.coalesce(visit > utc_date("v.submission_date"), F.lit(False)).alias("clock_ahead"))

@@ -121,13 +121,17 @@ def late_submissions(rows: DataFrame, max_days: int = 2) -> DataFrame:
 def duplicate_submissions(rows: DataFrame) -> DataFrame:
     """Keys on more than one row: copies (rows) and versions (distinct rows, nulls equal).
 
-    Rows are first grouped on all their columns, then per key; both steps use
-    map-side partial aggregation, so a key repeated many times stays cheap.
+    Keys are counted first, reading only the key column; whole rows (with their
+    long JSON answers) are grouped only for keys that occur more than once.  When
+    those keys are few, Spark broadcasts them (size-checked) and the full rows of
+    other keys never leave their scan.
     """
-    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (versions.groupBy("key")
-            .agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("copies") > 1))
+    repeated = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    versions = (rows.join(repeated.select("key"), "key", "left_semi")
+                .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("key").agg(F.count(F.lit(1)).alias("versions")))
+    return repeated.join(versions, "key").select("key", "copies", "versions")
 
 
 def top_workers_p7d(rows: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:

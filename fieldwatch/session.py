@@ -4,7 +4,8 @@ Jobs that write (exports, message outboxes, stream checkpoints) place their
 output under the folder the cluster names in ``spark.checkpoint.dir`` unless the
 caller passes an explicit path.  On a cluster that folder is shared storage; in a
 local session without the setting a fresh temporary folder is created once and
-registered as the checkpoint folder.
+registered as the checkpoint folder; a cluster session without the setting is
+an error, since executors cannot share a machine-local folder.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldwatch-"))
     return spark.sparkContext.getCheckpointDir()
 
