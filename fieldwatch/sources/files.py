@@ -10,7 +10,9 @@ accepts a single null token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text that pandas-style readers treat as a missing value in form CSVs.
@@ -26,22 +28,22 @@ def list_store_files(spark: SparkSession, root: str) -> DataFrame:
     root = root.rstrip("/")
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
                .select("path", "length", "modificationTime"))
-    base = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.split(":", 1)[-1].lstrip("/")) + "/", "")
-    return listing.select(base.alias("path"), F.col("length").alias("size_bytes"),
+    return listing.select(_relative(F.col("path"), root).alias("path"), F.col("length").alias("size_bytes"),
                           F.col("modificationTime").alias("last_modified"))
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+def _relative(path: Column, root: str) -> Column:
+    """A full file URI made relative to ``root`` (scheme and authority ignored)."""
+    return F.regexp_replace(path, r"^.*?" + re.escape(root.split(":", 1)[-1].lstrip("/")) + "/", "")
 
 
 def read_csv_files(spark: SparkSession, root: str, paths: list[str], na_tokens=NA_TOKENS) -> DataFrame:
     """Rows of the given CSV files (relative paths), all columns as text, with a ``path`` column.
 
     Files are grouped by their header; each group is one CSV scan.  Columns a
-    file lacks are null.  An empty list of paths gives an empty frame.
+    file lacks are null.  An empty list of paths gives an empty frame.  Headers
+    are read file by file (one small job each), which suits a store with one file
+    per form; the rows themselves are read by the grouped scans.
     """
     root = root.rstrip("/")
     reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
@@ -54,9 +56,8 @@ def read_csv_files(spark: SparkSession, root: str, paths: list[str], na_tokens=N
     for header, members in groups.items():
         full = [f"{root}/{p}" for p in members]
         df = reader.schema(", ".join(f"`{c}` string" for c in header) or "value string").csv(full)
-        rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(root.split(":", 1)[-1].lstrip("/")) + "/", "")
-        frames.append(df.select(rel.alias("path"), *[F.when(~F.col(f"`{c}`").isin(*na_tokens), F.col(f"`{c}`"))
-                                                     .alias(c) for c in header]))
+        cells = [F.when(~F.col(f"`{c}`").isin(*na_tokens), F.col(f"`{c}`")).alias(c) for c in header]
+        frames.append(df.select(_relative(F.col("_metadata.file_path"), root).alias("path"), *cells))
     if not frames:
         return spark.createDataFrame([], "path string")
     out = frames[0]
