@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.dates import iso_date
+from fieldwatch.operators.snapshots import snapshot_lookup
 
 # Open-issue rules: (metric, source, condition, anchor date column).
 ISSUE_RULES = (
@@ -98,9 +99,12 @@ def consent_aging_counts(aged: DataFrame) -> DataFrame:
 
 
 def icf_snapshot_lookup(snapshots: DataFrame, run_dates=("2024-01-05", "2024-01-06")) -> DataFrame:
-    """Rows of the chosen snapshot days (exact text), pushed down to the scan."""
-    return (snapshots.where(F.col("run_date").isin(*run_dates))
-            .select("run_date", "extid", "most_recent_visit", "starting_safety_status"))
+    """Rows of the chosen snapshot days (exact text): visit and starting status.
+
+    On a flat table the day filter is pushed into the Parquet scan; on a history
+    partitioned by run_date it prunes partitions.
+    """
+    return snapshot_lookup(snapshots, run_dates, ["extid", "most_recent_visit", "starting_safety_status"])
 
 
 # Status fields compared between consecutive snapshots: (field label, column).

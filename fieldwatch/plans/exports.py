@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from fieldwatch.operators import consent
+from fieldwatch.operators import consent, snapshots
 from fieldwatch.session import work_path
 from fieldwatch.sources import storage
 from fieldwatch.sources.tables import MONITORING_TABLES, load, register_views
@@ -82,18 +82,13 @@ def metadata_snapshot_write(spark: SparkSession, folder: str, history_path: str
                             run_date: str = "2024-01-31") -> DataFrame:
     """Add the roster as the ``run_date`` partition of a history table; a rerun replaces it.
 
-    Dynamic partition overwrite touches only the written day, and Spark stages the
-    new files before replacing the partition.  Returns that partition read back.
+    Returns that partition read back (only its own files are read).
     """
     history_path = history_path or work_path(spark, "history", "participants_hist")
-    roster = load(spark, folder, "participants")
-    snapshot = roster.select(*PARTICIPANT_COLUMNS, F.lit(run_date).alias("run_date"))
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy("run_date").parquet(history_path))
-    schema = StructType([*[roster.schema[c] for c in PARTICIPANT_COLUMNS], StructField("run_date", StringType())])
-    return (spark.read.schema(schema).parquet(history_path)
-            .where(F.col("run_date") == run_date)
-            .select("run_date", *PARTICIPANT_COLUMNS))
+    roster = load(spark, folder, "participants").select(*PARTICIPANT_COLUMNS)
+    snapshots.write_snapshot(roster, history_path, run_date)
+    history = snapshots.read_history(spark, history_path, roster.schema)
+    return snapshots.snapshot_lookup(history, [run_date], PARTICIPANT_COLUMNS)
 
 
 def backup_recovery_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

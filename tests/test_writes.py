@@ -117,3 +117,21 @@ def test_detection_ledger_is_written_and_stable(spark, data_dir, scratch):
     assert a == b
     ids = [k[1] for k in a]
     assert len(ids) == len(set(ids))
+
+
+def test_history_lookup_prunes_partitions(spark, data_dir, scratch):
+    from fieldwatch.operators import consent
+    from fieldwatch.operators.snapshots import read_history, write_snapshot
+
+    snaps = spark.read.parquet(f"{data_dir}/sf0.001/icf_snapshots.parquet")
+    hist = f"{scratch}/icf_hist"
+    days = [r.run_date for r in snaps.select("run_date").distinct().orderBy("run_date").limit(3).collect()]
+    for day in days:
+        write_snapshot(snaps.where(F.col("run_date") == day).drop("run_date"), hist, day)
+    history = read_history(spark, hist, snaps.drop("run_date").schema)
+    looked = consent.icf_snapshot_lookup(history, days[1:2])
+    plan = looked._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "run_date" in partition_filters and days[1] in partition_filters
+    expected = consent.icf_snapshot_lookup(snaps, days[1:2])
+    assert rows(looked) == rows(expected)
