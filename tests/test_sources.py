@@ -64,3 +64,20 @@ def test_raw_histories_feed_the_run_jobs(spark, scratch):
     got = [(r.id, r.step, r.status) for r in runs.step_outcomes(histories).collect()]
     assert got == [(3, "Extract", "Failed")]
     assert [r.error for r in runs.failure_causes_top(histories).collect()] == ["States.Timeout"]
+
+
+def test_digest_from_store_files(spark, scratch):
+    import json
+
+    from fieldwatch.plans.store import form_submission_digest_from_store, submission_summary_from_store
+
+    root = f"{scratch}/store"
+    write(root, "clean-form/safety/safety.csv", "todays_date,wid\n2024-01-25,w1\n2024-01-24,w2\n2024-01-02,w3\n")
+    write(root, "clean-form/pk/pk.csv", "wid,todays_date\nw1,2024-01-20\n")
+    write(root, "clean-form/safety/safety-repeat_individual.csv", "extid\nX1\n")
+    summary = {r.fid: (r.submissions_total, r.submissions_today, r.submissions_p7d)
+               for r in submission_summary_from_store(spark, root).collect()}
+    assert summary == {"safety": (3, 1, 2), "pk": (1, 0, 1)}
+    message = form_submission_digest_from_store(spark, root, outbox=f"{scratch}/box").first()
+    lines = json.loads(message.payload)["text"].splitlines()
+    assert lines[4].split() == ["safety", "3", "1", "2"] and lines[5].split() == ["pk", "1", "0", "1"]
