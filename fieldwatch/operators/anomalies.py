@@ -125,3 +125,25 @@ def worker_anomaly_rate(rows: DataFrame, detected: DataFrame) -> DataFrame:
     return joined.select(
         "wid", submissions.alias("submissions"), anomalies.alias("anomalies"),
         F.when(submissions > 0, F.lit(100.0) * anomalies / submissions).alias("per_100"))
+
+
+def anomaly_resolution_times(detected: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per form: anomalies resolved, and mean and longest days from first detection to first resolution.
+
+    An anomaly counts for the smallest form id among its detection rows; its
+    detection day is its earliest ISO ``created_date`` and its resolution day its
+    earliest ISO ``resolved_date``.  Anomalies lacking either day are left out.
+    """
+    from fieldwatch.functions.dates import iso_date
+
+    first_seen = (detected.where(F.col("resolution_id").isNotNull())
+                  .groupBy("resolution_id")
+                  .agg(F.min("form_id").alias("form_id"), F.min(iso_date("created_date")).alias("seen")))
+    first_done = (resolved.where(F.col("resolution_id").isNotNull())
+                  .groupBy("resolution_id").agg(F.min(iso_date("resolved_date")).alias("done")))
+    days = F.datediff("done", "seen")
+    return (first_seen.join(first_done, "resolution_id")
+            .where(F.col("seen").isNotNull() & F.col("done").isNotNull())
+            .groupBy("form_id")
+            .agg(F.count(F.lit(1)).alias("resolved"), F.avg(days).alias("avg_days"),
+                 F.max(days).cast("long").alias("max_days")))

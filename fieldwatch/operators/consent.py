@@ -141,3 +141,28 @@ def icf_status_transitions(snapshots: DataFrame, fields=TRANSITION_FIELDS) -> Da
     all_changes = F.concat(*[changes(label) for label, _ in fields])
     return (with_prev.where(F.col("previous_run_date").isNotNull())
             .select("extid", "run_date", "previous_run_date", F.inline(all_changes)))
+
+
+def consent_issue_spans(aged: DataFrame, snapshot_days: DataFrame | None = None) -> DataFrame:
+    """Runs of consecutive snapshot days on which a participant has the same open issue.
+
+    Days are consecutive in the snapshot calendar (``snapshot_days``, one
+    ``run_date`` per snapshot day; by default the days present in ``aged``), so a
+    day without any snapshot does not break a span.  Each span
+    gives extid, metric, first_day, last_day, snapshots (days in the span) and
+    open_days (calendar days from first to last, inclusive), the classic
+    gaps-and-islands numbering: calendar position minus position within the
+    participant's issue days is constant along a span.  The calendar holds one
+    row per snapshot day, so its numbering window is small.
+    """
+    days = snapshot_days if snapshot_days is not None else aged.select("run_date")
+    calendar = days.select("run_date").distinct().withColumn(
+        "day_no", F.row_number().over(Window.orderBy("run_date")))
+    issue_days = aged.select("extid", "metric", "run_date").distinct().join(calendar, "run_date")
+    w = Window.partitionBy("extid", "metric").orderBy("run_date")
+    islands = issue_days.withColumn("island", F.col("day_no") - F.row_number().over(w))
+    return (islands.groupBy("extid", "metric", "island")
+            .agg(F.min("run_date").alias("first_day"), F.max("run_date").alias("last_day"),
+                 F.count(F.lit(1)).alias("snapshots"))
+            .select("extid", "metric", "first_day", "last_day", "snapshots",
+                    (F.datediff("last_day", "first_day") + 1).cast("long").alias("open_days")))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldwatch.functions.dates import iso_date
 from fieldwatch.operators import anomalies, consent, households, recovery, runs, status, submissions
 from fieldwatch.operators.reports import failure_report as _failure_report
 from fieldwatch.sources.tables import load
@@ -52,6 +53,11 @@ def worker_anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.worker_anomaly_rate(load(spark, folder, "form_rows"),
                                          load(spark, folder, "anomaly_detections"))
 
+def anomaly_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from first detection to first resolution, per form."""
+    return anomalies.anomaly_resolution_times(load(spark, folder, "anomaly_detections"),
+                                              load(spark, folder, "anomaly_resolutions"))
+
 # ---- consent forms ---------------------------------------------------------
 
 
@@ -75,6 +81,13 @@ def consent_aging_latest(spark: SparkSession, folder: str) -> DataFrame:
     return consent.consent_aging_latest(load(spark, folder, "icf_snapshots"))
 
 
+def consent_issue_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of consecutive snapshot days each open consent issue lasted."""
+    snapshots = load(spark, folder, "icf_snapshots")
+    days = snapshots.select(iso_date("run_date").alias("run_date"))
+    return consent.consent_issue_spans(consent.consent_aging(snapshots), days)
+
+
 def icf_snapshot_lookup(spark: SparkSession, folder: str, run_dates=("2024-01-05", "2024-01-06")) -> DataFrame:
     """Visit and starting status of participants on chosen snapshot days."""
     return consent.icf_snapshot_lookup(load(spark, folder, "icf_snapshots"), run_dates)
