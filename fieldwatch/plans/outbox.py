@@ -2,7 +2,9 @@
 
 Messages are rows (message_key, channel, payload) appended to a Parquet folder
 partitioned by channel.  A message is appended only if its key is not already
-there, so reruns and replayed stream batches never queue a message twice.  A
+there, so reruns and replayed stream batches never queue a message twice; the
+check reads only the channel partitions being written (a handful of channel
+names is all that reaches the driver).  A
 separate sender delivers rows to the chat webhook or queue.
 """
 
@@ -23,7 +25,8 @@ def append_new_messages(messages: DataFrame, outbox: str) -> DataFrame:
     shared_dir(spark)
     batch = messages.select(*MESSAGE_COLUMNS).dropDuplicates(["message_key"])
     if storage.exists(spark, outbox):
-        known = spark.read.parquet(outbox).select("message_key")
+        channels = [r["channel"] for r in batch.select("channel").distinct().collect()]
+        known = spark.read.parquet(outbox).where(F.col("channel").isin(*channels)).select("message_key")
         batch = batch.join(known, "message_key", "left_anti")
     # The new rows are materialised before the append so the scan of the outbox
     # above does not see files of this write.

@@ -2,7 +2,8 @@
 
 The feed is a folder of Parquet files that grows as events arrive; each job
 reads it with a file stream source and keeps its progress in a checkpoint, so a
-restarted job continues where it stopped.  Jobs run with the ``availableNow``
+restarted job continues where it stopped; ``max_files_per_trigger`` bounds the
+files taken per micro-batch when a large backlog arrives.  Jobs run with the ``availableNow``
 trigger by default (process what has arrived, then stop), which suits a
 scheduled refresh; pass ``trigger={"processingTime": "1 minute"}`` for a
 continuously running query.
@@ -50,7 +51,8 @@ def _run(writer, trigger: dict | None):
 
 def failed_status_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                          output: str | None = None, checkpoint: str | None = None,
-                         watch=WATCHED_PIPELINES, trigger: dict | None = None) -> DataFrame:
+                         watch=WATCHED_PIPELINES, trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass failure events of watched workflows (redeliveries kept) to a Parquet folder.
 
     The file sink commits each batch with the checkpoint, so a restart neither
@@ -58,7 +60,7 @@ def failed_status_stream(spark: SparkSession, source: str, file_glob: str | None
     """
     state = _state_dir(spark, "failed_status", source, file_glob)
     output, checkpoint = output or f"{state}/output", checkpoint or f"{state}/checkpoint"
-    events = read_feed(spark, source, file_glob).where(is_watched_failure(watch)).select(
+    events = read_feed(spark, source, file_glob, max_files_per_trigger).where(is_watched_failure(watch)).select(
         "id", F.col("detail.executionArn").alias("execution_arn"),
         F.col("detail.stateMachineArn").alias("state_machine_arn"), "time", "received_at")
     _run(events.writeStream.format("parquet").option("path", output)
@@ -94,7 +96,8 @@ def _emit_first_arrival(forget_after_ms: int | None):
 
 def status_event_dedup_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                               output: str | None = None, checkpoint: str | None = None,
-                              trigger: dict | None = None, forget_after: str | None = None) -> DataFrame:
+                              trigger: dict | None = None, forget_after: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each status event once, from its first arrival.
 
     Events are grouped by id in a stateful operator whose state records that the
@@ -107,7 +110,7 @@ def status_event_dedup_stream(spark: SparkSession, source: str, file_glob: str |
     """
     state = _state_dir(spark, "status_dedup", source, file_glob)
     output, checkpoint = output or f"{state}/output", checkpoint or f"{state}/checkpoint"
-    feed = read_feed(spark, source, file_glob).select(
+    feed = read_feed(spark, source, file_glob, max_files_per_trigger).select(
         "id", "source", "detail_type", "time", F.col("detail.executionArn").alias("execution_arn"),
         F.col("detail.status").alias("status"), "received_at")
     timeout, forget_ms = GroupStateTimeout.NoTimeout, None
@@ -137,7 +140,8 @@ def _latest_rank():
 
 def run_status_latest_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                              table: str | None = None, checkpoint: str | None = None,
-                             trigger: dict | None = None, buckets: int = 64) -> DataFrame:
+                             trigger: dict | None = None, buckets: int = 64,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a table of each run's latest status, upserted from the feed.
 
     Latest = greatest event time; ties prefer a status other than RUNNING, then
@@ -158,14 +162,15 @@ def run_status_latest_stream(spark: SparkSession, source: str, file_glob: str |
             F.col("time").alias("updated_at"))
         upsert_greatest(rows, table, ["execution_arn"], _latest_rank, buckets)
 
-    _run(read_feed(spark, source, file_glob).writeStream.foreachBatch(write_batch)
+    _run(read_feed(spark, source, file_glob, max_files_per_trigger).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint), trigger)
     return read_table(spark, table).select(*LATEST_COLUMNS)
 
 
 def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                              table: str | None = None, checkpoint: str | None = None,
-                             trigger: dict | None = None) -> DataFrame:
+                             trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of distinct status events per (pipeline, UTC hour, status).
 
     Redeliveries are dropped by streaming deduplication on (event id, group) and
@@ -178,7 +183,7 @@ def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str |
     """
     state = _state_dir(spark, "run_status_hourly", source, file_glob)
     table, checkpoint = table or f"{state}/table", checkpoint or f"{state}/checkpoint"
-    counts = (read_feed(spark, source, file_glob).where(is_status_change())
+    counts = (read_feed(spark, source, file_glob, max_files_per_trigger).where(is_status_change())
               .select("id", last_field("detail.stateMachineArn").alias("pipeline"),
                       utc_hour("time").alias("hour"), F.col("detail.status").alias("status"))
               .dropDuplicates(["id", "pipeline", "hour", "status"])
@@ -196,7 +201,8 @@ def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str |
 
 def failure_alert_stream(spark: SparkSession, source: str, histories: DataFrame, file_glob: str | None = None,
                          outbox: str | None = None, checkpoint: str | None = None, watch=WATCHED_PIPELINES,
-                         trigger: dict | None = None) -> DataFrame:
+                         trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Turn each failed watched run into one failure-report message in the outbox.
 
     Each batch's failed runs are reported (joined to the fetched histories) and
@@ -215,6 +221,6 @@ def failure_alert_stream(spark: SparkSession, source: str, histories: DataFrame,
         append_new_messages(reports.select(F.col("execution_arn").alias("message_key"),
                                            F.lit("alerts").alias("channel"), "payload"), outbox)
 
-    _run(read_feed(spark, source, file_glob).writeStream.foreachBatch(write_batch)
+    _run(read_feed(spark, source, file_glob, max_files_per_trigger).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint), trigger)
     return read_outbox(spark, outbox, "alerts")
