@@ -42,7 +42,7 @@ def current_states(events: Column) -> Column:
             e["state_entered"].isNotNull().alias("hit"))),
         lambda s: s["hit"])
     positions = F.transform(entries, lambda s: s["pos"])
-    next_positions = F.concat(F.slice(positions, 2, n), F.array(n))
+    next_positions = F.slice(F.concat(positions, F.array(n)), 2, n + 1)
     before_first = F.array_repeat(F.lit(""), F.coalesce(F.get(positions, 0), n))
     spans = F.zip_with(entries, next_positions, lambda s, nxt: F.array_repeat(s["name"], nxt - s["pos"]))
     return F.concat(before_first, F.flatten(spans))
