@@ -19,8 +19,12 @@ def file_name(path: Column | str) -> Column:
 
 
 def file_stem(path: Column | str) -> Column:
-    """The file name without folders and without its last extension."""
-    return F.regexp_replace(file_name(path), r"(.)\.[^.]*$", "$1")
+    """The file name without folders and without its last extension.
+
+    Leading dots do not start an extension ('.hidden' stays whole), as with
+    ``os.path.splitext``.
+    """
+    return F.regexp_replace(file_name(path), r"^(\.*[^.].*)\.[^.]*$", "$1")
 
 
 def last_field(text: Column | str, sep: str = ":") -> Column:
