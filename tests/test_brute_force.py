@@ -114,3 +114,41 @@ def test_step_pairing_matches_fold(histories):
         g = got[key]
         assert g[0] == entries and g[1] == completed and g[3] == longest
         assert (g[2] is None and completed == 0) or abs(g[2] - total / completed) < 1e-9
+
+
+def pandas_completion(det, res, exclude=("v0demography", "v0demography-repeat_individual")):
+    import pandas as pd
+
+    d = det[~det.form_id.isin(exclude) & det.form_id.notna()].groupby("form_id")["resolution_id"].nunique()
+    r = res[~res.form_id.isin(exclude) & res.form_id.notna()].groupby("form_id")["resolution_id"].nunique()
+    merged = pd.DataFrame({"anomalies": d}).join(pd.DataFrame({"resolved": r}), how="left")
+    share = 100 * (merged.resolved / (merged.anomalies + merged.resolved))
+    merged["completion"] = share.fillna(0).map("{:.1f}%".format)
+    return merged, d.sum(), r.sum()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_anomaly_summaries_match_pandas(spark, data_dir, scale):
+    import pandas as pd
+
+    from fieldwatch.operators import anomalies
+
+    folder = f"{data_dir}/{scale}"
+    det_pd = pd.read_parquet(f"{folder}/anomaly_detections.parquet")
+    res_pd = pd.read_parquet(f"{folder}/anomaly_resolutions.parquet")
+    det = spark.read.parquet(f"{folder}/anomaly_detections.parquet")
+    res = spark.read.parquet(f"{folder}/anomaly_resolutions.parquet")
+    merged, total_a, total_r = pandas_completion(det_pd, res_pd)
+    expected = {k: (int(v.anomalies), None if pd.isna(v.resolved) else int(v.resolved), v.completion)
+                for k, v in merged.iterrows()}
+    got = {r.form_id: (r.anomalies, r.resolved, r.completion)
+           for r in anomalies.anomaly_completion(det, res).collect()}
+    assert got == expected
+    burn = anomalies.anomaly_burn_rate(det, res).first()
+    assert (burn.anomalies, burn.resolved) == (total_a, total_r)
+    assert burn.burn_rate == "{:.1f}%".format(100 * total_r / (total_a + total_r))
+    for key in ("anomalies_id", "anomalies_reports_to_wid"):
+        counts = det_pd[det_pd[key].notna()].groupby(key)["resolution_id"].nunique()
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        got_top = [(r[key], r.anomalies) for r in anomalies.top_by_distinct(det, key).orderBy("rank").collect()]
+        assert got_top == [(k, int(v)) for k, v in ranked]
