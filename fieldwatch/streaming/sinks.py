@@ -1,10 +1,7 @@
 """Idempotent table sinks for ``foreachBatch``.
 
-A micro-batch may be replayed after a failure, so every sink here gives the
-same table content whether a batch is applied once or twice:
-
-* ``append_new_keys`` appends only rows whose key is not yet in the table.
-* ``upsert_greatest`` keeps, per key, the row with the greatest rank.  The table
+A micro-batch may be replayed after a failure, so the sink gives the same
+table content whether a batch is applied once or twice: ``upsert_greatest`` keeps, per key, the row with the greatest rank.  The table
   is partitioned by a function of the key (a hash bucket, or a day); a batch
   rewrites only the partitions it touches (dynamic partition overwrite), after
   checkpointing the merged rows so the rewrite never reads the files it replaces.
@@ -21,22 +18,6 @@ from fieldwatch.session import shared_dir
 from fieldwatch.sources import storage
 
 
-def append_new_keys(rows: DataFrame, table: str, keys: Sequence[str],
-                    partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append rows whose key is new to ``table`` (one row per key); returns the appended rows."""
-    spark = rows.sparkSession
-    shared_dir(spark)
-    batch = rows.dropDuplicates(list(keys))
-    if storage.exists(spark, table):
-        batch = batch.join(spark.read.parquet(table).select(*keys), list(keys), "left_anti")
-    batch = batch.checkpoint()
-    writer = batch.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table)
-    return batch
-
-
 def upsert_greatest(rows: DataFrame, table: str, keys: Sequence[str], rank: Callable[[], Column],
                     buckets: int = 64, partition: Callable[[], Column] | None = None) -> None:
     """Merge ``rows`` into ``table`` keeping the row of greatest ``rank()`` per key.
