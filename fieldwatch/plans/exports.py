@@ -4,7 +4,11 @@ An export replaces a folder of Snappy Parquet files.  The new result is written
 to a staging folder first and swapped in only when the write has finished, so a
 failed run leaves the previous export readable.  The previous export is moved to
 ``<parent>/_previous/<name>.<run id>`` rather than deleted; remove old copies
-with the storage's own retention rules.
+with the storage's own retention rules.  The swap is two renames: in the short
+moment between them the prefix does not exist, so a reader then finds no
+export rather than a partial one, and a run that dies right there leaves the
+previous export under ``_previous/`` and the complete new one under
+``_staging/``.
 """
 
 from __future__ import annotations
