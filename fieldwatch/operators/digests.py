@@ -37,8 +37,8 @@ def assemble(parts: list[DataFrame], message_key: str, channel: str = DIGEST_CHA
         F.to_json(F.struct(F.col("text").alias("text"))).alias("payload"))
 
 
-def _fenced(table: DataFrame, number: int, before: str) -> DataFrame:
-    return _part(table, number, F.concat(F.lit(before + "```\n"), F.col("table"), F.lit("\n```")))
+def _fenced(table: DataFrame, number: int, before: str, after: str = "") -> DataFrame:
+    return _part(table, number, F.concat(F.lit(before + "```\n"), F.col("table"), F.lit("\n```" + after)))
 
 
 def form_submission_digest(summary: DataFrame, as_of: str | dt.datetime) -> DataFrame:
@@ -46,27 +46,31 @@ def form_submission_digest(summary: DataFrame, as_of: str | dt.datetime) -> Data
     day = to_utc_datetime(as_of).date().isoformat()
     columns = ["fid", "submissions_total", "submissions_today", "submissions_p7d"]
     table = text_table(summary, columns, [-F.col("submissions_p7d"), F.col("path")])
-    title = _part(table, 0, F.lit(f"*{day} Daily Form Updates (with submissions past 7 days):*\n"))
-    return assemble([title, _fenced(table, 1, "")], f"form_digest:{day}")
+    title = f"*{day} Daily Form Updates (with submissions past 7 days):*\n"
+    return assemble([_fenced(table, 0, title)], f"form_digest:{day}")
 
 
 def anomaly_digest(burn: DataFrame, completion: DataFrame, top_types: DataFrame, top_workers: DataFrame,
                    as_of: str | dt.datetime, report_link: str = ANOMALY_REPORT_LINK) -> DataFrame:
-    """Digest with anomaly totals and burn rate, completion per form and the two top-ten lists."""
+    """Digest with anomaly totals and burn rate, completion per form and the two top-ten lists.
+
+    Each input summary feeds exactly one part, so its plan appears once in the
+    message's plan.
+    """
     day = to_utc_datetime(as_of).date().isoformat()
     totals = F.concat(
-        F.lit("*Anomalies Completion:* \n\nTotal anomalies: "), F.col("anomalies").cast("string"),
+        F.lit(f"*{day} Daily Anomalies Updates:* \n \n*Anomalies Completion:* \n\nTotal anomalies: "),
+        F.col("anomalies").cast("string"),
         F.lit("\nTotal resolved: "), F.col("resolved").cast("string"),
         F.lit("\nAnomalies Burn Rate: "), F.coalesce(F.col("burn_rate"), F.lit("n/a")), F.lit("\n \n"))
     parts = [
-        _part(burn, 0, F.lit(f"*{day} Daily Anomalies Updates:* \n \n")),
-        _part(burn, 1, totals),
+        _part(burn, 0, totals),
         _fenced(text_table(completion, ["form_id", "anomalies", "resolved", "completion"], [F.col("form_id")]),
-                2, ""),
+                1, ""),
         _fenced(text_table(top_types, ["anomalies_id", "anomalies"], [F.col("rank")]),
-                3, "\n \n*Top 10 Anomalies:* \n "),
+                2, "\n \n*Top 10 Anomalies:* \n "),
         _fenced(text_table(top_workers, ["anomalies_reports_to_wid", "anomalies"], [F.col("rank")]),
-                4, "\n \n*Top 10 Workers with most anomalies:* \n "),
-        _part(burn, 5, F.lit(f"\n \n Check out this report for more details: {report_link}")),
+                3, "\n \n*Top 10 Workers with most anomalies:* \n ",
+                f"\n \n Check out this report for more details: {report_link}"),
     ]
     return assemble(parts, f"anomaly_digest:{day}")
