@@ -25,13 +25,42 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster (on the order of 1,000 executors reading 100 TB).
+# Scans: 256 MB splits keep task count near input / 256 MB (about 400k tasks for
+# 100 TB, some 50 waves on 8,000 cores) without oversized tasks.  Batch shuffles
+# start from 20,000 partitions, which bounds the largest shuffle (whole submission
+# rows, around 10 TB) to about 500 MB per partition before AQE merges small ones
+# up to the 256 MB advisory size, so small jobs do not run 20,000 tiny tasks.
+# Streaming stateful operators are not coalesced by AQE and keep the partition
+# count they started with, so they use the plain shuffle setting (400 state
+# partitions, plenty for a status feed).  Skewed join partitions above 5x the
+# median and 512 MB are split.  Stream state lives in RocksDB with changelog
+# checkpoints, so large keyed state (event ids) stays off the JVM heap and
+# checkpoints stay incremental.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.shuffle.partitions": "400",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "fieldwatch", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and UTC time."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with adaptive execution and UTC time.
+
+    ``cluster=True`` adds ``CLUSTER_CONF``, the sizing for large inputs.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
