@@ -2,10 +2,14 @@
 
     spark-submit fieldwatch/cli.py list
     spark-submit fieldwatch/cli.py run consent_aging --tables /data/monitoring --output /dwh/consent_aging
+    spark-submit fieldwatch/cli.py explain submission_summary --tables /data/monitoring
     python -m fieldwatch run submission_summary --tables /data/monitoring --param as_of=2024-01-25T21:00:00
 
 A job's result is written as Snappy Parquet to ``--output`` (replacing the
 previous copy once complete) or, without it, its first rows are printed.
+``explain`` prints the job's formatted physical plan (scans with their pushed
+filters and read schema, exchanges, joins) without running the final query;
+jobs that write or stream do their writing while the plan is built.
 ``--param name=value`` sets a job parameter; values are converted to the type
 of the parameter's default (numbers, comma-separated lists, seconds for
 durations).
@@ -72,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     run.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    explain = sub.add_parser("explain", help="print a job's physical plan")
+    explain.add_argument("job")
+    explain.add_argument("--tables", required=True, help="folder holding <table>.parquet for each table")
+    explain.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -87,6 +95,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"fieldwatch-{args.job}")
     fn = registry[args.job]
     result = fn(spark, args.tables, **parse_params(fn, args.param))
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
     if args.output:
         written = exports.export_parquet(result, args.output)
         print(f"{args.job}: {written.count()} rows written to {args.output}")

@@ -28,3 +28,9 @@ def test_run_writes_the_result(spark, data_dir, scratch, capsys):
     written = spark.read.parquet(out)
     assert written.count() > 0 and {r.run_date for r in written.collect()} == {"2024-01-05"}
     assert "rows written" in capsys.readouterr().out
+
+
+def test_explain_prints_the_plan(spark, data_dir, capsys):
+    assert cli.main(["explain", "icf_snapshot_lookup", "--tables", f"{data_dir}/sf0.001"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "PushedFilters" in out
