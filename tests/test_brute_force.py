@@ -152,3 +152,60 @@ def test_anomaly_summaries_match_pandas(spark, data_dir, scale):
         ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
         got_top = [(r[key], r.anomalies) for r in anomalies.top_by_distinct(det, key).orderBy("rank").collect()]
         assert got_top == [(k, int(v)) for k, v in ranked]
+
+
+def test_household_components_match_union_find(spark):
+    from fieldwatch.operators import households
+
+    rng = random.Random(21)
+    links = set()
+    for _ in range(600):
+        links.add((f"H{rng.randrange(400):03d}", f"P{rng.randrange(500):03d}"))
+    links |= {(f"C{i:03d}", f"Q{i}") for i in range(60)} | {(f"C{i + 1:03d}", f"Q{i}") for i in range(59)}
+    links |= {(f"S{i:03d}", "P-HOT") for i in range(150)}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_person = defaultdict(list)
+    for h, p in links:
+        by_person[p].append(h)
+        find(h)
+    for members in by_person.values():
+        for h in members[1:]:
+            a, b = find(members[0]), find(h)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = defaultdict(list)
+    for h in parent:
+        groups[find(h)].append(h)
+    expected = {(h, min(g), len(g)) for g in groups.values() if len(g) > 1 for h in g}
+    df = spark.createDataFrame(sorted(links), "hhid string, extid string")
+    got = {tuple(r) for r in households.household_components(df).collect()}
+    assert got == expected
+
+
+def test_anomaly_digest_tables_equal_the_queries(spark, data_dir, scratch):
+    import json
+
+    from fieldwatch.plans import messages, monitoring
+
+    folder = f"{data_dir}/sf0.01"
+    text = json.loads(messages.anomaly_digest(spark, folder, outbox=f"{scratch}/box").first().payload)["text"]
+    blocks = text.split("```")
+    completion = [line.split() for line in blocks[1].strip().splitlines()[2:]]
+    types = [line.split() for line in blocks[3].strip().splitlines()[2:]]
+    workers = [line.split() for line in blocks[5].strip().splitlines()[2:]]
+    rows = sorted(monitoring.anomaly_completion(spark, folder).collect(), key=lambda r: r.form_id)
+    assert completion == [[r.form_id, str(r.anomalies), *([str(r.resolved)] if r.resolved is not None else []),
+                           r.completion] for r in rows]
+    assert types == [[r.anomalies_id, str(r.anomalies)]
+                     for r in monitoring.top_anomaly_types(spark, folder).orderBy("rank").collect()]
+    assert workers == [[r.anomalies_reports_to_wid, str(r.anomalies)]
+                       for r in monitoring.top_anomaly_workers(spark, folder).orderBy("rank").collect()]
+    burn = monitoring.anomaly_burn_rate(spark, folder).first()
+    assert f"Total anomalies: {burn.anomalies}\nTotal resolved: {burn.resolved}\nAnomalies Burn Rate: {burn.burn_rate}" in text
