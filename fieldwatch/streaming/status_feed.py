@@ -126,9 +126,8 @@ def status_event_dedup_stream(spark: SparkSession, source: str, file_glob: str |
 
 
 def _interval_ms(spark: SparkSession, text: str) -> int:
-    """Milliseconds in an interval text such as '30 days'."""
-    return int(spark.range(1).select(F.expr(f"unix_millis(TIMESTAMP'1970-01-01 00:00:00' + INTERVAL {text})"))
-               .first()[0])
+    """Milliseconds in an interval text such as '30 days' (a day-time interval)."""
+    return int(spark.sql(f"SELECT INTERVAL {text}").first()[0].total_seconds() * 1000)
 
 
 LATEST_COLUMNS = ("execution_arn", "state_machine_arn", "status", "start_time", "stop_time", "updated_at")
