@@ -95,6 +95,8 @@ def household_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     shared_dir(spark)
     edges = links.select("hhid", "extid").checkpoint()
+    if edges.isEmpty():
+        return spark.createDataFrame([], "hhid string, component string, size bigint")
     labels = edges.select("hhid").distinct().withColumn("label", F.col("hhid")).checkpoint()
     while True:
         person_min = (edges.join(labels, "hhid")
