@@ -190,3 +190,17 @@ def worker_daily_submissions(rows: DataFrame) -> DataFrame:
     return (rows.select(null_tokens("wid").alias("wid"), visit_date("todays_date").alias("visit_date"))
             .where(F.col("wid").isNotNull() & F.col("visit_date").isNotNull())
             .groupBy("wid", "visit_date").agg(F.count(F.lit(1)).alias("submissions")))
+
+
+def submission_upload_profile(rows: DataFrame, files: DataFrame, prefix: str = FORM_PREFIX) -> DataFrame:
+    """Per selected file and UTC hour of day of receipt: receipts, rows with a visit date, and
+    the mean and longest upload delay in hours (receipt minus 00:00 UTC of the visit date)."""
+    visit = visit_date("todays_date")
+    delay = (F.unix_micros("submission_date") - day_start_micros(visit)) / F.lit(float(MICROS_PER_HOUR))
+    hour = F.floor(F.pmod(F.unix_micros("submission_date"), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR))
+    profile = (rows.where(is_form_file("path", prefix))
+               .select("path", hour.cast("int").alias("hour_of_day"), delay.alias("delay"))
+               .groupBy("path", "hour_of_day")
+               .agg(F.count(F.lit(1)).alias("receipts"), F.count("delay").alias("dated"),
+                    F.avg("delay").alias("mean_delay_hours"), F.max("delay").alias("max_delay_hours")))
+    return profile.join(selected_form_files(files, prefix).select("path"), "path", "left_semi")

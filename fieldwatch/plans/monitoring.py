@@ -161,6 +161,11 @@ def stale_form_files(spark: SparkSession, folder: str, as_of=submissions.DEFAULT
                                         as_of, days)
 
 
+def submission_upload_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts and upload delay per form file and hour of day."""
+    return submissions.submission_upload_profile(load(spark, folder, "form_rows"), load(spark, folder, "form_files"))
+
+
 def worker_daily_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Daily submissions per fieldworker."""
     return submissions.worker_daily_submissions(load(spark, folder, "form_rows"))
