@@ -53,11 +53,9 @@ def load_form_tables(spark: SparkSession, files: DataFrame, rows: DataFrame, mem
     listed = files.where(F.col("path").startswith(prefix) & F.lower("path").endswith(".csv")).select(
         "path", file_stem("path").alias("stem"),
         F.when(F.col("path").contains("-repeat_"), "repeat").otherwise("form").alias("kind"))
-    form_fields = _fields(rows, "fields_json").withColumn("n", F.lit(None).cast("long"))
-    member_fields = _fields(members, "details_json")
-    counts = (rows.groupBy("path").count().unionByName(members.groupBy("path").count()))
-    layout = (listed.join(form_fields.unionByName(member_fields, allowMissingColumns=True).drop("n"), "path", "left")
-              .orderBy("path").collect())
+    fields = _fields(rows, "fields_json").unionByName(_fields(members, "details_json"))
+    counts = rows.groupBy("path").count().unionByName(members.groupBy("path").count())
+    layout = listed.join(fields, "path", "left").orderBy("path").collect()
     stems = {}
     for r in layout:
         stems.setdefault(r["stem"], []).append(r["path"])
