@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.operators import digests, submissions
 from fieldwatch.plans.outbox import append_new_messages
-from fieldwatch.session import work_path
+from fieldwatch.session import source_tag, work_path
 from fieldwatch.sources.files import list_store_files, read_csv_files
 
 
@@ -34,4 +34,4 @@ def form_submission_digest_from_store(spark: SparkSession, root: str, as_of=subm
                                       outbox: str | None = None) -> DataFrame:
     """Queue the daily form digest computed from the store's CSV files."""
     summary = submission_summary_from_store(spark, root, as_of)
-    return append_new_messages(digests.form_submission_digest(summary, as_of), outbox or work_path(spark, "outbox"))
+    return append_new_messages(digests.form_submission_digest(summary, as_of), outbox or work_path(spark, "outbox", source_tag(root)))
