@@ -34,4 +34,5 @@ def form_submission_digest_from_store(spark: SparkSession, root: str, as_of=subm
                                       outbox: str | None = None) -> DataFrame:
     """Queue the daily form digest computed from the store's CSV files."""
     summary = submission_summary_from_store(spark, root, as_of)
-    return append_new_messages(digests.form_submission_digest(summary, as_of), outbox or work_path(spark, "outbox", source_tag(root)))
+    message = digests.form_submission_digest(summary, as_of)
+    return append_new_messages(message, outbox or work_path(spark, "outbox", source_tag(root)))
