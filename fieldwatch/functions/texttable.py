@@ -39,7 +39,8 @@ def text_table(df: DataFrame, columns: list[str], sort_keys: list[Column]) -> Da
 
     header = F.concat_ws("  ", *[pad(F.lit(c), i) for i, c in enumerate(columns)])
     rule = F.concat_ws("  ", *[F.repeat(F.lit("-"), widths[i]) for i in range(len(columns))])
-    lines = F.transform("rows", lambda r: F.rtrim(F.concat_ws("  ", *[pad(r["cells"][i], i) for i in range(len(columns))])))
+    lines = F.transform("rows", lambda r: F.rtrim(
+        F.concat_ws("  ", *[pad(r["cells"][i], i) for i in range(len(columns))])))
     return gathered.select(
         F.array_join(F.concat(F.array(F.rtrim(header), rule), lines), "\n").alias("table")
     )

@@ -1,10 +1,11 @@
-"""Idempotent table sinks for ``foreachBatch``.
-
-A micro-batch may be replayed after a failure, so the sink gives the same
-table content whether a batch is applied once or twice: ``upsert_greatest`` keeps, per key, the row with the greatest rank.  The table
-  is partitioned by a function of the key (a hash bucket, or a day); a batch
-  rewrites only the partitions it touches (dynamic partition overwrite), after
-  checkpointing the merged rows so the rewrite never reads the files it replaces.
+"""An idempotent table sink for ``foreachBatch``.
+
+A micro-batch may be replayed after a failure, so the sink gives the same table
+content whether a batch is applied once or twice: ``upsert_greatest`` keeps, per
+key, the row with the greatest rank.  The table is partitioned by a function of
+the key (a hash bucket, or a day); a batch rewrites only the partitions it
+touches (dynamic partition overwrite), after checkpointing the merged rows so
+the rewrite never reads the files it replaces.
 """
 
 from __future__ import annotations
