@@ -127,3 +127,55 @@ def test_submission_counts_match_python(spark):
                                                      spark.createDataFrame(files, "path string, size_bytes bigint"),
                                                      as_of).collect()}
     assert got == expected
+
+
+def test_failure_report_payload_matches_python(spark, data_dir):
+    import json
+
+    from fieldwatch.operators.reports import BUTTON_TEXT, RUN_LINK, failure_report
+
+    folder = f"{data_dir}/odd"
+    status = spark.read.parquet(f"{folder}/status_changes.parquet")
+    histories = {r.execution_arn: r.events for r in spark.read.parquet(f"{folder}/run_histories.parquet").collect()}
+    watched = (":form-batch", ":report-render", ":server-backup", ":anomaly-sheets-sync", ":metadata-update")
+    regions = {}
+    for r in status.collect():
+        d = r.detail
+        if (r.source == "aws.states" and r.detail_type == "Step Functions Execution Status Change"
+                and d.status == "FAILED" and d.stateMachineArn.endswith(watched)):
+            regions[d.executionArn] = max(regions.get(d.executionArn, r.region), r.region)
+
+    def text(ts):
+        return "" if ts is None else ts.strftime("%d-%m-%Y %H:%M:%S")
+
+    def section(t):
+        return {"type": "section", "text": {"type": "mrkdwn", "text": t}}
+
+    expected = {}
+    for arn, region in regions.items():
+        events = sorted(histories.get(arn) or [], key=lambda e: e.id)
+        start = end = None
+        state, steps = "", []
+        for e in events:
+            if e.state_entered is not None:
+                state = e.state_entered.name or ""
+            if e.type == "ExecutionStarted":
+                start = e.timestamp
+            if e.type in ("ExecutionSucceeded", "ExecutionFailed"):
+                end = e.timestamp
+            if e.type in ("TaskSucceeded", "TaskFailed"):
+                steps.append((state, "Succeeded" if e.type == "TaskSucceeded" else "Failed"))
+        pipeline = arn.split(":")[-2]
+        url = RUN_LINK.replace("{region}", region).replace("{arn}", arn)
+        blocks = [section(f"*{pipeline} Failure Report*\n\n*Execution Arn:* {arn}"),
+                  section(f"*Start time:* {text(start)}"), section(f"*End time:* {text(end)}"), {"type": "divider"}]
+        for step, status_text in steps:
+            mark = " :white_check_mark:" if status_text == "Succeeded" else " :x:"
+            blocks.append(section(f"*Step:* {step} - *Status:* {status_text}{mark}"))
+        blocks += [{"type": "divider"}, {"type": "actions", "elements": [{
+            "type": "button", "text": {"type": "plain_text", "text": BUTTON_TEXT, "emoji": True},
+            "value": arn, "url": url}]}]
+        expected[arn] = {"blocks": blocks}
+    got = {r.execution_arn: json.loads(r.payload) for r in failure_report(
+        status, spark.read.parquet(f"{folder}/run_histories.parquet")).collect()}
+    assert got == expected
