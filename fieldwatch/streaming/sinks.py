@@ -42,7 +42,9 @@ def upsert_greatest(rows: DataFrame, table: str, keys: Sequence[str], rank: Call
               .agg(F.max(F.struct(rank().alias("_rank"), *values)).alias("_best"))
               .select("bucket", *keys, *[F.col(f"_best.{c}").alias(c) for c in values])
               .checkpoint())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One writer task per touched partition, so each partition gets one file per batch
+    # rather than one per shuffle partition.
+    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
 
 
