@@ -31,7 +31,7 @@ def append_new_messages(messages: DataFrame, outbox: str) -> DataFrame:
     # The new rows are materialised before the append so the scan of the outbox
     # above does not see files of this write.
     batch = batch.checkpoint()
-    batch.write.mode("append").partitionBy("channel").parquet(outbox)
+    batch.repartition("channel").write.mode("append").partitionBy("channel").parquet(outbox)
     return (spark.read.parquet(outbox)
             .join(messages.select("message_key").distinct(), "message_key", "left_semi")
             .select(*MESSAGE_COLUMNS))
