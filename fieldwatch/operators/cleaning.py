@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from fieldwatch.functions.dates import utc_date, visit_date
 from fieldwatch.functions.text import file_stem, null_tokens
+from fieldwatch.operators.submissions import MAX_BROADCAST_KEYS, versions_per_key
+from fieldwatch.session import shared_dir
 
 VERSION_ORDER = ("submission_date", "todays_date", "fields_json", "path", "wid", "hhid")
 
@@ -21,19 +23,18 @@ CLEAN_COLUMNS = ("path", "fid", "key", "visit_date", "submission_date", "wid", "
                  "copies", "versions", "clock_ahead")
 
 
-def clean_submissions(rows: DataFrame) -> DataFrame:
+def clean_submissions(rows: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """One cleaned row per key with copies, versions and a device-clock flag.
 
     The latest version and the copy count come from one aggregation per key;
-    distinct versions are counted only for keys with several copies, so whole
-    rows of single-copy keys are never grouped on all their columns.
+    distinct versions are counted only for keys with several copies (with a
+    size-checked broadcast of those keys, see ``versions_per_key``).
     """
+    shared_dir(rows.sparkSession)
     per_key = rows.groupBy("key").agg(
         F.count(F.lit(1)).alias("copies"), F.max(F.struct(*VERSION_ORDER)).alias("v"))
     repeated = per_key.where(F.col("copies") > 1).select("key")
-    versions = (rows.join(repeated, "key", "left_semi")
-                .groupBy("key", *VERSION_ORDER).agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("key").agg(F.count(F.lit(1)).alias("versions")))
+    versions = versions_per_key(rows, repeated, ["key", *VERSION_ORDER], max_broadcast_keys)
     merged = per_key.join(versions, "key", "left")
     visit = visit_date("v.todays_date")
     return merged.select(

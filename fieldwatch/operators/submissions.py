@@ -118,19 +118,45 @@ def late_submissions(rows: DataFrame, max_days: int = 2) -> DataFrame:
             .distinct())
 
 
-def duplicate_submissions(rows: DataFrame) -> DataFrame:
+# Largest number of repeated keys broadcast to every task (about 45 bytes per
+# submission key, so some 100 MB); beyond it the skew-safe full grouping is used.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def versions_per_key(rows: DataFrame, repeated: DataFrame, columns: list[str],
+                     max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Distinct versions (rows equal on ``columns``, nulls equal) of each key in ``repeated``.
+
+    ``repeated`` (one row per key) is checkpointed and counted first.  Up to
+    ``max_broadcast_keys`` keys it is broadcast, so only rows of repeated keys
+    are grouped and no row is shuffled by key.  Beyond that, rows are grouped on
+    all their columns and then per key: both steps combine map-side, so exact
+    copies collapse before the shuffle and a key with very many versions is
+    spread over tasks by the hash of its whole rows, not sent to one task.
+    """
+    keys = repeated.select("key").checkpoint()
+    if keys.count() <= max_broadcast_keys:
+        candidates = rows.join(F.broadcast(keys), "key", "left_semi")
+    else:
+        candidates = rows
+    versions = (candidates.groupBy("key", *[c for c in columns if c != "key"]).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("key").agg(F.count(F.lit(1)).alias("versions")))
+    return versions.join(keys, "key", "left_semi") if candidates is rows else versions
+
+
+def duplicate_submissions(rows: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Keys on more than one row: copies (rows) and versions (distinct rows, nulls equal).
 
     Keys are counted first, reading only the key column; whole rows (with their
-    long JSON answers) are grouped only for keys that occur more than once.  When
-    those keys are few, Spark broadcasts them (size-checked) and the full rows of
-    other keys never leave their scan.
+    long JSON answers) are grouped only for keys that occur more than once when
+    those keys fit a size-checked broadcast (see ``versions_per_key``).
     """
+    from fieldwatch.session import shared_dir
+
+    shared_dir(rows.sparkSession)
     repeated = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
                 .where(F.col("copies") > 1))
-    versions = (rows.join(repeated.select("key"), "key", "left_semi")
-                .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("key").agg(F.count(F.lit(1)).alias("versions")))
+    versions = versions_per_key(rows, repeated, rows.columns, max_broadcast_keys)
     return repeated.join(versions, "key").select("key", "copies", "versions")
 
 

@@ -66,3 +66,16 @@ def test_hot_household_and_hot_form(spark):
     resolved = ledger.where(F.col("resolution_id").isin("R1", "R2")).select("form_id", "resolution_id")
     got = {r.form_id: (r.anomalies, r.resolved) for r in anomalies.anomaly_completion(ledger, resolved).collect()}
     assert got == {"hot": (3000, 2), "cold": (10, 2)}
+
+
+def test_duplicates_same_beyond_the_broadcast_bound(spark):
+    from fieldwatch.operators.cleaning import clean_submissions
+
+    data = skewed_rows() + [skewed_rows()[0]] * 300
+    rows = spark.createDataFrame(data, ROWS)
+    small = {tuple(r) for r in submissions.duplicate_submissions(rows).collect()}
+    large = {tuple(r) for r in submissions.duplicate_submissions(rows, max_broadcast_keys=0).collect()}
+    assert small == large and len(small) > 0
+    a = {tuple(r) for r in clean_submissions(rows).collect()}
+    b = {tuple(r) for r in clean_submissions(rows, max_broadcast_keys=0).collect()}
+    assert a == b
