@@ -85,11 +85,18 @@ def consent_aging(snapshots: DataFrame, rules=ISSUE_RULES, buckets=AGING_BUCKETS
 def consent_aging_latest(snapshots: DataFrame, rules=ISSUE_RULES, buckets=AGING_BUCKETS) -> DataFrame:
     """consent_aging restricted to the greatest snapshot day in the table.
 
-    The latest day is a scalar subquery over the ``run_date`` column only; the
-    filter is applied to the snapshot rows before the rules are evaluated.
+    The latest day is read first (one aggregate over the ``run_date`` column; a
+    single value reaches the driver).  Strict ISO text orders like the dates it
+    names, so the rows are then selected by text equality on ``run_date``: the
+    filter reaches the Parquet scan, where row-group statistics skip earlier
+    days of a history written day by day, and prunes partitions of a history
+    partitioned by run_date.
     """
-    latest = snapshots.select(F.max(iso_date("run_date"))).scalar()
-    return consent_aging(snapshots.where(iso_date("run_date") == latest), rules, buckets)
+    latest = snapshots.select(
+        F.max(F.when(iso_date("run_date").isNotNull(), F.col("run_date")))).first()[0]
+    if latest is None:
+        return consent_aging(snapshots.where(F.lit(False)), rules, buckets)
+    return consent_aging(snapshots.where(F.col("run_date") == latest), rules, buckets)
 
 
 def consent_aging_counts(aged: DataFrame) -> DataFrame:

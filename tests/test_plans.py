@@ -34,3 +34,8 @@ def test_no_python_evaluation_on_rows(spark, data_dir):
                  "form_field_profile", "household_size", "recovery_conflicts", "late_status_events"):
         text = plan(getattr(monitoring, name)(spark, folder))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+
+
+def test_latest_snapshot_filter_reaches_scan(spark, data_dir):
+    text = plan(monitoring.consent_aging_latest(spark, f"{data_dir}/sf0.001"))
+    assert "PushedFilters: [IsNotNull(run_date), EqualTo(run_date," in text
