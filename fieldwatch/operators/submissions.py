@@ -70,6 +70,18 @@ class Recent:
     def recent(self, visit: Column) -> Column:
         return day_start_micros(visit) >= F.lit(self.cutoff_micros)
 
+    def first_day(self) -> dt.date:
+        """The earliest visit date that counts as recent."""
+        cutoff = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=self.cutoff_micros)
+        day = cutoff.date()
+        return day if cutoff == dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) \
+            else day + dt.timedelta(days=1)
+
+    def text_prefilter(self, text: Column) -> Column:
+        """A filter on the raw date text that every recent row passes (ISO text orders
+        like its date), so it can reach the Parquet scan; ``recent`` still decides."""
+        return text >= F.lit(self.first_day().isoformat())
+
 
 def _counts(rows: DataFrame, window: Recent, prefix: str) -> DataFrame:
     visit = visit_date("todays_date")
@@ -163,7 +175,8 @@ def duplicate_submissions(rows: DataFrame, max_broadcast_keys: int = MAX_BROADCA
 def top_workers_p7d(rows: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """The k workers with most recent submissions (repeats counted), ranked."""
     window = Recent(as_of)
-    counts = (rows.where(F.col("wid").isNotNull() & window.recent(visit_date("todays_date")))
+    counts = (rows.where(F.col("wid").isNotNull() & window.text_prefilter(F.col("todays_date"))
+                         & window.recent(visit_date("todays_date")))
               .groupBy("wid").agg(F.count(F.lit(1)).alias("submissions")))
     order = Window.orderBy(F.col("submissions").desc(), F.col("wid").asc())
     return (counts.withColumn("rank", F.row_number().over(order))

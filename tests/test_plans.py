@@ -39,3 +39,8 @@ def test_no_python_evaluation_on_rows(spark, data_dir):
 def test_latest_snapshot_filter_reaches_scan(spark, data_dir):
     text = plan(monitoring.consent_aging_latest(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(run_date), EqualTo(run_date," in text
+
+
+def test_recent_worker_filter_reaches_scan(spark, data_dir):
+    text = plan(monitoring.top_workers_p7d(spark, f"{data_dir}/sf0.001"))
+    assert "GreaterThanOrEqual(todays_date,2024-01-19)" in text
