@@ -179,3 +179,47 @@ def test_failure_report_payload_matches_python(spark, data_dir):
     got = {r.execution_arn: json.loads(r.payload) for r in failure_report(
         status, spark.read.parquet(f"{folder}/run_histories.parquet")).collect()}
     assert got == expected
+
+
+def test_status_feed_queries_match_python(spark, data_dir):
+    from fieldwatch.operators import status as st
+
+    folder = f"{data_dir}/odd"
+    df = spark.read.parquet(f"{folder}/status_changes.parquet")
+    events = df.collect()
+    counted = [e for e in events if e.source == "aws.states"
+               and e.detail_type == "Step Functions Execution Status Change"]
+
+    def ms(x):
+        return None if x is None else dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=x)
+
+    finished = {}
+    for e in counted:
+        d = e.detail
+        if d.status in ("SUCCEEDED", "FAILED", "TIMED_OUT", "ABORTED"):
+            key = (e.time, d.status, d.stateMachineArn or "", d.startDate or -1, d.stopDate or -1)
+            if d.executionArn not in finished or key > finished[d.executionArn][0]:
+                finished[d.executionArn] = (key, e)
+    expected = Counter()
+    for arn, (_, e) in finished.items():
+        d = e.detail
+        duration = None if d.startDate is None or d.stopDate is None else (d.stopDate - d.startDate) / 1000
+        expected[(arn, d.stateMachineArn.rsplit(":", 1)[-1], d.status, ms(d.startDate), ms(d.stopDate), duration)] += 1
+    assert Counter(tuple(r) for r in st.run_durations(df).collect()) == expected
+
+    first = {}
+    for e in counted:
+        key = (e.received_at, e.time, e.detail.stateMachineArn or "")
+        if e.id not in first or key < first[e.id][0]:
+            first[e.id] = (key, e)
+    per_pipeline = {}
+    for _, e in first.values():
+        lag = (e.received_at - e.time).total_seconds()
+        p = per_pipeline.setdefault(e.detail.stateMachineArn.rsplit(":", 1)[-1], [0, 0, None])
+        p[0] += 1
+        p[1] += lag > 3600
+        p[2] = lag if p[2] is None else max(p[2], lag)
+    got = {r.pipeline: [r.events, r.late, r.max_lag_seconds] for r in st.late_status_events(df).collect()}
+    assert got.keys() == per_pipeline.keys()
+    for k, v in per_pipeline.items():
+        assert got[k][:2] == v[:2] and abs(got[k][2] - v[2]) < 1e-6
