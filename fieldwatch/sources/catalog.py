@@ -48,14 +48,16 @@ def load_form_tables(spark: SparkSession, files: DataFrame, rows: DataFrame, mem
     """Register one temporary view per cleaned CSV file; returns the list of tables.
 
     Columns of the result: table, path, kind ('form' or 'repeat'), columns, rows.
-    Two files with the same stem get their folder name as a prefix.
+    Two files with the same stem get their folder name as a prefix.  Field names
+    and row counts are computed in one distributed pass and arrive with the
+    (small) per-file layout, so the returned listing needs no further job.
     """
     listed = files.where(F.col("path").startswith(prefix) & F.lower("path").endswith(".csv")).select(
         "path", file_stem("path").alias("stem"),
         F.when(F.col("path").contains("-repeat_"), "repeat").otherwise("form").alias("kind"))
     fields = _fields(rows, "fields_json").unionByName(_fields(members, "details_json"))
     counts = rows.groupBy("path").count().unionByName(members.groupBy("path").count())
-    layout = listed.join(fields, "path", "left").orderBy("path").collect()
+    layout = listed.join(fields, "path", "left").join(counts, "path", "left").orderBy("path").collect()
     stems = {}
     for r in layout:
         stems.setdefault(r["stem"], []).append(r["path"])
@@ -69,7 +71,5 @@ def load_form_tables(spark: SparkSession, files: DataFrame, rows: DataFrame, mem
         else:
             view = _view(rows, r["path"], FORM_COLUMNS, "fields_json", r["fields"] or [])
         view.createOrReplaceTempView(name)
-        tables.append((name, r["path"], r["kind"], view.columns))
-    listing = spark.createDataFrame(tables, "table string, path string, kind string, columns array<string>")
-    return (listing.join(counts.withColumnRenamed("count", "rows"), "path", "left")
-            .select("table", "path", "kind", "columns", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+        tables.append((name, r["path"], r["kind"], view.columns, r["count"] or 0))
+    return spark.createDataFrame(tables, "table string, path string, kind string, columns array<string>, rows bigint")
