@@ -1,4 +1,9 @@
-"""Read-only monitoring jobs over a folder of tables."""
+"""Monitoring jobs over a folder of tables that return their result without writing outputs.
+
+Two have side effects inside the session: ``clean_form_load`` registers one
+temporary view per form file, and ``household_member_components`` checkpoints
+its rounds to the session's checkpoint folder.
+"""
 
 from __future__ import annotations
 
