@@ -6,12 +6,13 @@ and verdicts; the operators themselves also give texts, spans and files.
 
 from __future__ import annotations
 
+import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import digest_index, mixing, quality, shards
+from fieldwatch.llm import digest_index, mixing, near_duplicates, pieces, quality, shards, token_files, toxicity
 from fieldwatch.llm.words import word_count
 from fieldwatch.session import work_path
 from fieldwatch.sources.tables import load
@@ -35,6 +36,11 @@ def deduplicate_exact(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")))
 
 
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document, on pairs of words at a similarity of 0.8."""
+    return near_duplicates.find_near_duplicates(load(spark, folder, "documents"), words=2)
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdicts; short or very repetitive documents fail whatever the other rules say."""
     judged = quality.judge_quality(load(spark, folder, "documents"))
@@ -55,3 +61,48 @@ def shard_documents(spark: SparkSession, folder: str, n: int = 40) -> DataFrame:
     return (shards.shard_documents(docs, n, F.col("size"))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                     F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard")))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def write_token_files(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json",
+                      end_id: int = 2) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from newly written token files."""
+    path = work_path(spark, "token_files", uuid.uuid4().hex)
+    token_files.write_token_files(load(spark, folder, "documents"), path, tokenizer_file(tokenizer), end_id)
+    return (token_files.read_token_files(spark, path)
+            .select("doc_id", "start", (F.octet_length("ids") / token_files.PLANES).cast("bigint").alias("n_tokens"),
+                    F.crc32("ids").alias("ids_crc32")))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """One document in five is never learned from, so that scores can be checked on it."""
+    return F.crc32(F.encode(F.col(doc_id).cast("string"), "utf-8")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
+    """Fit the grammar on the labelled documents that are not held out."""
+    labels = load(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document."""
+    docs = load(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, docs, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encode_pieces(spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Every document in SentencePiece ids and back: number and hash of the ids, and whether the text returned."""
+    path = tokenizer_file(model)
+    docs = load(spark, folder, "documents").select(
+        "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("before"))
+    encoded = pieces.encode_documents(docs, path).withColumns(
+        {"n_pieces": F.size("ids"), "ids_hash": F.xxhash64("ids")})
+    return pieces.decode_documents(encoded, path).select(
+        "doc_id", "n_pieces", "ids_hash", (F.xxhash64("text") == F.col("before")).alias("restored"))
