@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import digest_index, mixing, near_duplicates, pieces, quality, shards, token_files, toxicity
+from fieldwatch.llm import (digest_index, licenses, mixing, near_duplicates, pieces, quality, shards, token_files,
+                            toxicity, url_templates)
 from fieldwatch.llm.words import word_count
 from fieldwatch.session import work_path
 from fieldwatch.sources.tables import load
@@ -106,3 +107,22 @@ def encode_pieces(spark: SparkSession, folder: str, model: str = "piece_bpe_32k.
         {"n_pieces": F.size("ids"), "ids_hash": F.xxhash64("ids")})
     return pieces.decode_documents(encoded, path).select(
         "doc_id", "n_pieces", "ids_hash", (F.xxhash64("text") == F.col("before")).alias("restored"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's url.
+
+    The number in a page's path names the document made from it, whose quality label serves as the page's.
+    """
+    labels = load(spark, folder, "labels").select(F.col("doc_id").alias("number"), (1 - F.col("quality")).alias("bad"))
+    number = F.try_to_number(F.regexp_extract("url", r"/(\d{1,18})(?:[/.?#]|$)", 1), F.lit("9" * 18)).cast("bigint")
+    pages = load(spark, folder, "pages").select("page_id", "url", number.alias("number"))
+    return url_templates.judge_urls(pages.join(labels, "number", "left"), URL_RULES)
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.scan_licenses(load(spark, folder, "documents"))
