@@ -7,9 +7,12 @@ from all registers, corrected for chance collisions of compressed values, drops
 others are compared exactly.
 
 Groups may be of any size.  Documents with equal sets are first reduced to one.  In every band bucket
-all documents are compared with one member only.  Then only those outside the bucket's
-largest linked class are compared with the rest, so work follows the number of documents and
-not its square, while every two documents of a bucket end up compared or linked.
+all documents are compared with its most central member only, which links nearly all true groups.
+Documents whose buckets still hold several classes are looked up once more by their rarest registers:
+two similar documents must share one of those, whereas a passage that thousands of documents quote fills
+only common ones.  There every document is compared with ``PIVOTS`` members of other classes, which are
+all pairs in buckets of up to that size.  In larger ones a link can be missed whose
+documents meet in no smaller bucket; comparing all their pairs would grow with the square of a group.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.session import shared_dir
@@ -28,6 +31,9 @@ BANDS = 40           # two documents of similarity 0.8 share no band with probab
 REGISTERS = BAND_ROWS * BANDS
 MANTISSA_BITS = 10
 CHUNK_BYTES = 1 << 20
+ERRORS = 4.5         # standard errors of the estimate allowed for; passed by chance once in 300,000 pairs
+
+PIVOTS = 8
 
 _U = np.uint64
 BASE = _U(0x9E3779B97F4A7C15)   # an odd multiplier, so that it has an inverse modulo 2 ** 64
@@ -161,11 +167,20 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, shingles array<bigint>")
 
 
+def with_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``pairs`` (a, b, ...) with set size and signature of both."""
+    def side(name: str) -> DataFrame:
+        return sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                               F.col("signature").alias(f"signature_{name}"))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
 def promising(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b with signatures) whose estimated similarity is not clearly below ``similarity``.
+    """Pairs from ``with_sketches`` whose estimated similarity is not clearly below ``similarity``.
 
     Two unequal hashes agree in compressed form with a probability of about 2 ** -MANTISSA_BITS / 3, which the
-    estimate takes off.  A pair is dropped only six standard errors below the threshold; small sets fill
+    estimate takes off.  A pair is dropped only ``ERRORS`` standard errors below the threshold; small sets fill
     few registers, so their error counts their shingles.
     """
     chance = 2.0 ** -MANTISSA_BITS / 3
@@ -176,10 +191,8 @@ def promising(pairs: DataFrame, similarity: float) -> DataFrame:
                 left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, REGISTERS)
                                for c in ("signature_a", "signature_b"))
                 estimate = ((left == right).mean(1) - chance) / (1 - chance)
-                held = np.minimum(REGISTERS, batch["smaller"].to_numpy())
-                error = np.sqrt(similarity * (1 - similarity) / held)
-                keep = pa.array(estimate >= similarity - 6 * error)
-                yield batch.select(["a", "b"]).filter(keep)
+                error = np.sqrt(similarity * (1 - similarity) / np.minimum(REGISTERS, batch["smaller"].to_numpy()))
+                yield batch.select(["a", "b"]).filter(pa.array(estimate >= similarity - ERRORS * error))
 
     return (pairs.select("a", "b", "signature_a", "signature_b", F.least("n_a", "n_b").alias("smaller"))
             .mapInArrow(rows, "a bigint, b bigint"))
@@ -187,11 +200,7 @@ def promising(pairs: DataFrame, similarity: float) -> DataFrame:
 
 def linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        return sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                               F.col("signature").alias(f"signature_{name}"))
-
-    sized = (pairs.join(side("a"), "a").join(side("b"), "b")
+    sized = (with_sketches(pairs, sketches)
              # No overlap can suffice if one set is too small beside the other.
              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     likely = promising(sized, percent / 100).checkpoint()
@@ -200,9 +209,40 @@ def linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, p
     both = (likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (both.withColumn("shared", shared)
-            .where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
-            .select("a", "b"))
+    union = F.size("set_a") + F.size("set_b") - F.col("shared")
+    return (both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select("a", "b"))
+
+
+def rare_registers(sketches: DataFrame, similarity: float) -> DataFrame:
+    """The rarest registers of each signature as (doc_id, bucket), enough for similar documents to share one.
+
+    Signatures that agree in a share s of their registers cannot differ in more than 1 - s of them, so they
+    have a common one among any 1 - s of the registers (and one more), taken in one order for all.
+    """
+    held = F.least(F.lit(float(REGISTERS)), similarity * F.col("n_shingles"))
+    agree = similarity - ERRORS * F.sqrt(similarity * (1 - similarity) / held)
+    tokens = (sketches.select("doc_id", "signature", F.floor((1 - F.greatest(agree, F.lit(0.0))) * REGISTERS + 1).alias("wanted"),
+                              F.explode(F.sequence(F.lit(0), F.lit(REGISTERS - 1))).alias("k"))
+              .select("doc_id", "wanted", F.xxhash64("k", F.substring("signature", 2 * F.col("k") + 1, F.lit(2))).alias("bucket"))
+              .checkpoint())
+    common = tokens.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Registers that nobody shares come first in the order and need no bucket.
+    unshared = REGISTERS - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "bucket"))
+    return (tokens.join(common, "bucket").withColumn("place", place + unshared)
+            .where(F.col("place") <= F.col("wanted")).select("doc_id", "bucket"))
+
+
+def across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of different classes within the buckets of ``members`` (doc_id, bucket): each member with a few pivots."""
+    classed = (members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+               .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")).checkpoint())
+    mixed = classed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "doc_id"), "doc_id"))
+    pivots = (classed.withColumn("place", place).where(F.col("place") <= PIVOTS).join(mixed, "bucket", "left_semi")
+              .select("bucket", F.col("doc_id").alias("pivot"), F.col("root").alias("pivot_root")))
+    return (classed.join(pivots, "bucket").where("root != pivot_root")
+            .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -249,26 +289,24 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         return F.xxhash64(F.lit(k), F.substring("signature", 2 * BAND_ROWS * k + 1, 2 * BAND_ROWS))
 
     buckets = same.select("doc_id", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("bucket"))
-    pivots = buckets.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = buckets.join(pivots.select("bucket", "pivot"), "bucket").checkpoint()
-    pairs = shared.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = buckets.join(sizes, "bucket").checkpoint()
+    # The member that meets most others is the likeliest to be near all of them.
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    central = (members.join(met, "doc_id").groupBy("bucket")
+               .agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("central")))
+    pairs = (members.join(central, "bucket").where("doc_id != central")
+             .select(F.least("doc_id", "central").alias("a"), F.greatest("doc_id", "central").alias("b"))
+             .distinct().checkpoint())
     links = linked(pairs, same, docs, words, percent).checkpoint()
     roots = components(links)
 
-    # What is still apart in a bucket: compare all but its largest class with everything else there.
-    classed = (shared.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-               .select("bucket", "doc_id", "pivot", F.coalesce("root", "doc_id").alias("root")))
-    classes = classed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (classes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"),
-                                           F.count(F.lit(1)).alias("classes")).where("classes > 1"))
-    apart = classed.join(mixed.select("bucket", "largest"), "bucket").checkpoint()
-    outside = apart.where("root != largest").select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"),
-                                                    F.col("largest").alias("largest_b"))
-    rest = (apart.join(outside, "bucket")
-            # Two outsiders meet twice; the pivot has been compared with all.
-            .where((F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("largest")) | (F.col("doc_id") < F.col("b")))
-                   & (F.col("doc_id") != F.col("pivot")) & (F.col("b") != F.col("pivot")))
-            .select(F.col("doc_id").alias("a"), "b").distinct())
+    classed = members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "root", F.coalesce("root", "doc_id"))
+    mixed = classed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    unsettled = members.join(mixed, "bucket", "left_semi").select("doc_id").distinct()
+    rare = rare_registers(same.join(unsettled, "doc_id", "left_semi"), percent / 100)
+    rest = across_classes(rare, roots).join(pairs, ["a", "b"], "left_anti")
     more = linked(rest, same, docs, words, percent).checkpoint()
     if not more.isEmpty():
         roots = components(links.unionByName(more))
