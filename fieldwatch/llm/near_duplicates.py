@@ -10,9 +10,9 @@ Groups may be of any size.  Documents with equal sets are first reduced to one.
 all documents are compared with its most central member only, which links nearly all true groups.
 Documents whose buckets still hold several classes are looked up once more by their rarest registers:
 two similar documents must share one of those, whereas a passage that thousands of documents quote fills
-only common ones.  There every document is compared with ``PIVOTS`` members of other classes, which are
-all pairs in buckets of up to that size.  In larger ones a link can be missed whose
-documents meet in no smaller bucket; comparing all their pairs would grow with the square of a group.
+only common ones.  There all pairs of different classes are compared in buckets of up to ``SMALL_BUCKET``
+documents, and all documents with one member in larger ones.  A link can be missed if its
+documents meet in no small bucket; comparing all pairs would grow with the square of a group.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ MANTISSA_BITS = 10
 CHUNK_BYTES = 1 << 20
 ERRORS = 4.5         # standard errors of the estimate allowed for; passed by chance once in 300,000 pairs
 
-PIVOTS = 8
+SMALL_BUCKET = 8
 
 _U = np.uint64
 BASE = _U(0x9E3779B97F4A7C15)   # an odd multiplier, so that it has an inverse modulo 2 ** 64
@@ -234,12 +234,14 @@ def rare_registers(sketches: DataFrame, similarity: float) -> DataFrame:
 
 
 def across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of different classes within the buckets of ``members`` (doc_id, bucket): each member with a few pivots."""
+    """Pairs of different classes within the buckets of ``members`` (doc_id, bucket)."""
     classed = (members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")).checkpoint())
-    mixed = classed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "doc_id"), "doc_id"))
-    pivots = (classed.withColumn("place", place).where(F.col("place") <= PIVOTS).join(mixed, "bucket", "left_semi")
+    mixed = classed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                           F.count(F.lit(1)).alias("n")).where("low != high")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("root", F.xxhash64("bucket", "doc_id"), "doc_id"))
+    pivots = (classed.withColumn("place", place).where(F.col("place") <= SMALL_BUCKET).join(mixed, "bucket")
+              .where((F.col("n") <= SMALL_BUCKET) | (F.col("place") == 1))
               .select("bucket", F.col("doc_id").alias("pivot"), F.col("root").alias("pivot_root")))
     return (classed.join(pivots, "bucket").where("root != pivot_root")
             .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
