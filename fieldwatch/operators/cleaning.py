@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from fieldwatch.functions.dates import utc_date, visit_date
 from fieldwatch.functions.text import file_stem, null_tokens
-from fieldwatch.operators.submissions import MAX_BROADCAST_KEYS, versions_per_key
-from fieldwatch.session import shared_dir
 
 VERSION_ORDER = ("submission_date", "todays_date", "fields_json", "path", "wid", "hhid")
 
@@ -23,24 +21,20 @@ CLEAN_COLUMNS = ("path", "fid", "key", "visit_date", "submission_date", "wid", "
                  "copies", "versions", "clock_ahead")
 
 
-def clean_submissions(rows: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def clean_submissions(rows: DataFrame) -> DataFrame:
     """One cleaned row per key with copies, versions and a device-clock flag.
 
-    The latest version and the copy count come from one aggregation per key;
-    distinct versions are counted only for keys with several copies (with a
-    size-checked broadcast of those keys, see ``versions_per_key``).
+    Rows are counted per version first, so copies collapse on the mappers and a key with very many
+    versions is spread over tasks; then each key keeps its latest version.
     """
-    shared_dir(rows.sparkSession)
-    per_key = rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("copies"), F.max(F.struct(*VERSION_ORDER)).alias("v"))
-    repeated = per_key.where(F.col("copies") > 1).select("key")
-    versions = versions_per_key(rows, repeated, ["key", *VERSION_ORDER], max_broadcast_keys)
-    merged = per_key.join(versions, "key", "left")
+    versions = rows.groupBy("key", *VERSION_ORDER).agg(F.count(F.lit(1)).alias("n"))
+    merged = versions.groupBy("key").agg(
+        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"), F.max(F.struct(*VERSION_ORDER)).alias("v"))
     visit = visit_date("v.todays_date")
     return merged.select(
         F.col("v.path").alias("path"), file_stem("v.path").alias("fid"), "key",
         visit.alias("visit_date"), F.col("v.submission_date").alias("submission_date"),
-        F.trim(null_tokens("v.wid")).alias("wid"), F.trim(null_tokens("v.hhid")).alias("hhid"),
+        null_tokens(F.trim("v.wid")).alias("wid"), null_tokens(F.trim("v.hhid")).alias("hhid"),
         F.col("v.fields_json").alias("fields_json"), "copies",
-        F.coalesce(F.col("versions"), F.lit(1)).cast("long").alias("versions"),
+        "versions",
         F.coalesce(visit > utc_date("v.submission_date"), F.lit(False)).alias("clock_ahead"))

@@ -173,3 +173,18 @@ def consent_issue_spans(aged: DataFrame, snapshot_days: DataFrame | None = None)
                  F.count(F.lit(1)).alias("snapshots"))
             .select("extid", "metric", "first_day", "last_day", "snapshots",
                     (F.datediff("last_day", "first_day") + 1).cast("long").alias("open_days")))
+
+
+def consent_verification_lag(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot day and form: verified consents and the days from consent to verification."""
+    def lag(form: str, applies: Column) -> Column:
+        consent, verified = iso_date(f"{form}_date"), iso_date(f"{form}_verification_date")
+        counted = applies & (F.col(f"{form}_icf_status") == "Verified") & consent.isNotNull() & verified.isNotNull()
+        return F.when(counted, F.struct(F.lit(form).alias("form"), consent.alias("consent"), verified.alias("verified")))
+
+    both = F.array_compact(F.array(lag("safety", F.lit(True)), lag("efficacy", F.col("efficacy_status").isNotNull())))
+    days = F.datediff("verified", "consent")
+    return (snapshots.select("run_date", "extid", F.inline(both)).distinct()
+            .groupBy("run_date", "form")
+            .agg(F.count(F.lit(1)).alias("verified"), F.avg(days).alias("avg_days"),
+                 F.percentile(days, F.lit(0.5)).alias("median_days"), F.max(days).cast("bigint").alias("max_days")))

@@ -59,18 +59,18 @@ def anomaly_digest(burn: DataFrame, completion: DataFrame, top_types: DataFrame,
     """
     day = to_utc_datetime(as_of).date().isoformat()
     totals = F.concat(
-        F.lit(f"*{day} Daily Anomalies Updates:* \n \n*Anomalies Completion:* \n\nTotal anomalies: "),
+        F.lit(f"*{day} Daily Anomalies Updates:*\n\nTotal anomalies: "),
         F.col("anomalies").cast("string"),
         F.lit("\nTotal resolved: "), F.col("resolved").cast("string"),
-        F.lit("\nAnomalies Burn Rate: "), F.coalesce(F.col("burn_rate"), F.lit("n/a")), F.lit("\n \n"))
+        F.lit("\nAnomalies Burn Rate: "), F.coalesce(F.col("burn_rate"), F.lit("n/a")), F.lit("\n\n"))
     parts = [
         _part(burn, 0, totals),
         _fenced(text_table(completion, ["form_id", "anomalies", "resolved", "completion"], [F.col("form_id")]),
                 1, ""),
         _fenced(text_table(top_types, ["anomalies_id", "anomalies"], [F.col("rank")]),
-                2, "\n \n*Top 10 Anomalies:* \n "),
+                2, "\n\n*Most frequent anomaly types*\n"),
         _fenced(text_table(top_workers, ["anomalies_reports_to_wid", "anomalies"], [F.col("rank")]),
-                3, "\n \n*Top 10 Workers with most anomalies:* \n ",
-                f"\n \n Check out this report for more details: {report_link}"),
+                3, "\n\n*Workers with most anomalies reported to them*\n",
+                f"\n\nDetails: {report_link}"),
     ]
     return assemble(parts, f"anomaly_digest:{day}")

@@ -17,7 +17,7 @@ from fieldwatch.operators.status import WATCHED_PIPELINES, failed_watched_runs
 
 # Link to a run in the workflow service console; {region} and {arn} are filled in.
 RUN_LINK = "https://console.aws.amazon.com/states/home?region={region}#/executions/details/{arn}"
-BUTTON_TEXT = "State machine execution detail"
+BUTTON_TEXT = "Open this run"
 
 _TEXT = "struct<type:string,text:string,emoji:boolean>"
 _BLOCK = (f"struct<type:string,text:{_TEXT},accessory:struct<type:string,image_url:string,alt_text:string>,"
@@ -44,7 +44,7 @@ def report_payload(image_url: str | None = None, link: str = RUN_LINK) -> Column
     """JSON text {"blocks": [...]} from columns pipeline, execution_arn, region, start_time,
     end_time and steps."""
     image = (F.struct(F.lit("image").alias("type"), F.lit(image_url).alias("image_url"),
-                      F.lit("standard image").alias("alt_text")) if image_url else None)
+                      F.lit("Workflow status").alias("alt_text")) if image_url else None)
     title = F.concat(F.lit("*"), F.col("pipeline"), F.lit(" Failure Report*\n\n*Execution Arn:* "),
                      F.col("execution_arn"))
     url = F.replace(F.replace(F.lit(link), F.lit("{region}"), F.coalesce("region", F.lit(""))),

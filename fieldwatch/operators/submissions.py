@@ -130,46 +130,15 @@ def late_submissions(rows: DataFrame, max_days: int = 2) -> DataFrame:
             .distinct())
 
 
-# Largest number of repeated keys broadcast to every task (about 45 bytes per
-# submission key, so some 100 MB); beyond it the skew-safe full grouping is used.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def versions_per_key(rows: DataFrame, repeated: DataFrame, columns: list[str],
-                     max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Distinct versions (rows equal on ``columns``, nulls equal) of each key in ``repeated``.
-
-    ``repeated`` (one row per key) is checkpointed and counted first.  Up to
-    ``max_broadcast_keys`` keys it is broadcast, so only rows of repeated keys
-    are grouped and no row is shuffled by key.  Beyond that, rows are grouped on
-    all their columns and then per key: both steps combine map-side, so exact
-    copies collapse before the shuffle and a key with very many versions is
-    spread over tasks by the hash of its whole rows, not sent to one task.
-    """
-    keys = repeated.select("key").checkpoint()
-    if keys.count() <= max_broadcast_keys:
-        candidates = rows.join(F.broadcast(keys), "key", "left_semi")
-    else:
-        candidates = rows
-    versions = (candidates.groupBy("key", *[c for c in columns if c != "key"]).agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("key").agg(F.count(F.lit(1)).alias("versions")))
-    return versions.join(keys, "key", "left_semi") if candidates is rows else versions
-
-
-def duplicate_submissions(rows: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def duplicate_submissions(rows: DataFrame) -> DataFrame:
     """Keys on more than one row: copies (rows) and versions (distinct rows, nulls equal).
 
-    Keys are counted first, reading only the key column; whole rows (with their
-    long JSON answers) are grouped only for keys that occur more than once when
-    those keys fit a size-checked broadcast (see ``versions_per_key``).
+    Rows are first counted per version, by the hash of the whole row, so a key that
+    arrives very often is spread over tasks; the versions of a key are then added up.
     """
-    from fieldwatch.session import shared_dir
-
-    shared_dir(rows.sparkSession)
-    repeated = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") > 1))
-    versions = versions_per_key(rows, repeated, rows.columns, max_broadcast_keys)
-    return repeated.join(versions, "key").select("key", "copies", "versions")
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    return (versions.groupBy("key").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
+            .where(F.col("copies") > 1))
 
 
 def top_workers_p7d(rows: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
@@ -188,9 +157,13 @@ def form_field_profile(rows: DataFrame) -> DataFrame:
 
     Text that is not a JSON object parses to null and contributes nothing.
     """
-    fields = rows.select("path", F.explode(F.from_json("fields_json", "map<string,string>")).alias("field", "value"))
+    whole = F.when(F.rtrim("fields_json").endswith("}"), F.col("fields_json"))
+    answers = rows.select("path", F.map_entries(F.from_json(whole, "map<string,string>")).alias("answers"))
+    # A name given twice in one object is one field, filled if either value is.
+    fields = answers.select("path", F.explode(F.array_distinct("answers.key")).alias("field"), "answers")
+    filled = F.exists("answers", lambda a: (a["key"] == F.col("field")) & a["value"].isNotNull())
     return (fields.groupBy("path", "field")
-            .agg(F.count(F.lit(1)).alias("rows_present"), F.count("value").alias("rows_filled")))
+            .agg(F.count(F.lit(1)).alias("rows_present"), F.count_if(filled).alias("rows_filled")))
 
 
 def submission_delay_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -214,14 +187,17 @@ def stale_form_files(rows: DataFrame, files: DataFrame, as_of=DEFAULT_AS_OF, day
     """Per selected file: last visit date, last receipt, days since the last visit and whether
     no visit falls within ``days`` days of as_of (files without dated rows are stale)."""
     day = Recent(as_of).day
+    visit = visit_date("todays_date")
     last = (rows.where(is_form_file("path", prefix))
             .groupBy("path")
-            .agg(F.max(visit_date("todays_date")).alias("last_visit_date"),
+            .agg(F.max(visit).alias("last_visit_date"),
+                 F.max(F.when(visit <= F.lit(day), visit)).alias("last_past_visit"),
                  F.max("submission_date").alias("last_submission")))
     out = selected_form_files(files, prefix).join(last, "path", "left")
     since = F.datediff(F.lit(day), F.col("last_visit_date")).cast("long")
     return out.select("path", "fid", "last_visit_date", "last_submission", since.alias("days_since_visit"),
-                      F.coalesce(since > days, F.lit(True)).alias("stale"))
+                      # A visit dated after as_of says nothing about the days before it.
+                      F.coalesce(F.datediff(F.lit(day), F.col("last_past_visit")) > days, F.lit(True)).alias("stale"))
 
 
 def worker_daily_submissions(rows: DataFrame) -> DataFrame:
@@ -243,3 +219,22 @@ def submission_upload_profile(rows: DataFrame, files: DataFrame, prefix: str = F
                .agg(F.count(F.lit(1)).alias("receipts"), F.count("delay").alias("dated"),
                     F.avg("delay").alias("mean_delay_hours"), F.max("delay").alias("max_delay_hours")))
     return profile.join(selected_form_files(files, prefix).select("path"), "path", "left_semi")
+
+
+def worker_form_mix(rows: DataFrame, files: DataFrame, as_of=DEFAULT_AS_OF, prefix: str = FORM_PREFIX) -> DataFrame:
+    """Recent submissions and households of every active worker in every active form file, zeros included.
+
+    The active files, a part of the store's form files, are listed first and unpacked beside each worker.
+    """
+    window = Recent(as_of)
+    recent = (rows.join(selected_form_files(files, prefix).select("path").distinct(), "path", "left_semi")
+              .where(window.text_prefilter(F.col("todays_date")) & window.recent(visit_date("todays_date"))
+                     & ~F.col("wid").isin("", "NA"))
+              .select("wid", "path", F.when(~F.col("hhid").isin("", "NA"), F.col("hhid")).alias("hhid")))
+    paths = [r.path for r in recent.select("path").distinct().collect()]
+    done = recent.groupBy("wid", "path").agg(F.count(F.lit(1)).alias("submissions"),
+                                             F.count_distinct("hhid").alias("households"))
+    pairs = recent.select("wid").distinct().select("wid", F.explode(F.lit(paths).cast("array<string>")).alias("path"))
+    return (pairs.join(done, ["wid", "path"], "left")
+            .select("wid", "path", file_stem("path").alias("fid"), F.coalesce("submissions", F.lit(0)).alias("submissions"),
+                    F.coalesce("households", F.lit(0)).alias("households")))

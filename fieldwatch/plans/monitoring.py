@@ -313,3 +313,13 @@ def clean_form_load(spark: SparkSession, folder: str) -> DataFrame:
 
     return load_form_tables(spark, load(spark, folder, "form_files"), load(spark, folder, "form_rows"),
                             load(spark, folder, "member_rows"))
+
+
+def consent_verification_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from consent to verification, per snapshot day and consent form."""
+    return consent.consent_verification_lag(load(spark, folder, "icf_snapshots"))
+
+
+def worker_form_mix(spark: SparkSession, folder: str, as_of=submissions.DEFAULT_AS_OF) -> DataFrame:
+    """Recent submissions and households per worker and form file, zeros included."""
+    return submissions.worker_form_mix(load(spark, folder, "form_rows"), load(spark, folder, "form_files"), as_of)

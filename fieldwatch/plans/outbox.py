@@ -17,6 +17,8 @@ from fieldwatch.session import shared_dir
 from fieldwatch.sources import storage
 
 MESSAGE_COLUMNS = ("message_key", "channel", "payload")
+# Given to every read, as an outbox without messages has no file to take it from.
+OUTBOX_SCHEMA = "message_key string, payload string, channel string"
 
 
 def append_new_messages(messages: DataFrame, outbox: str) -> DataFrame:
@@ -26,19 +28,19 @@ def append_new_messages(messages: DataFrame, outbox: str) -> DataFrame:
     batch = messages.select(*MESSAGE_COLUMNS).dropDuplicates(["message_key"])
     if storage.exists(spark, outbox):
         channels = [r["channel"] for r in batch.select("channel").distinct().collect()]
-        known = spark.read.parquet(outbox).where(F.col("channel").isin(*channels)).select("message_key")
+        known = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox).where(F.col("channel").isin(*channels)).select("message_key")
         batch = batch.join(known, "message_key", "left_anti")
     # The new rows are materialised before the append so the scan of the outbox
     # above does not see files of this write.
     batch = batch.checkpoint()
-    batch.repartition("channel").write.mode("append").partitionBy("channel").parquet(outbox)
-    return (spark.read.parquet(outbox)
+    batch.write.mode("append").partitionBy("channel").parquet(outbox)
+    return (spark.read.schema(OUTBOX_SCHEMA).parquet(outbox)
             .join(messages.select("message_key").distinct(), "message_key", "left_semi")
             .select(*MESSAGE_COLUMNS))
 
 
 def read_outbox(spark, outbox: str, channel: str | None = None) -> DataFrame:
-    out = spark.read.parquet(outbox)
+    out = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox)
     if channel is not None:
         out = out.where(F.col("channel") == channel)
     return out.select(*MESSAGE_COLUMNS)

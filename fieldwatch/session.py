@@ -81,8 +81,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, for job outputs without an explicit location."""
-    return "/".join([shared_dir(spark).rstrip("/"), "fieldwatch", *[p.strip("/") for p in parts]])
+    """A path for job outputs without an explicit location, the same in every session.
+
+    It lies in the folder that ``fieldwatch.work.dir`` or else ``spark.checkpoint.dir`` names.  (Spark's own
+    checkpoints go to a new folder below the latter in each session.)  Without either setting, outputs
+    of a local session last as long as its temporary folder.
+    """
+    root = (spark.conf.get("fieldwatch.work.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or shared_dir(spark))
+    return "/".join([root.rstrip("/"), "fieldwatch", *[p.strip("/") for p in parts]])
 
 
 def source_tag(path: str) -> str:

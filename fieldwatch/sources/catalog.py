@@ -61,11 +61,14 @@ def load_form_tables(spark: SparkSession, files: DataFrame, rows: DataFrame, mem
     stems = {}
     for r in layout:
         stems.setdefault(r["stem"], []).append(r["path"])
-    tables = []
+    tables, used = [], set()
     for r in layout:
         same = len(stems[r["stem"]]) > 1
         folder = r["path"][len(prefix):].split("/")[0] if same else ""
         name = _identifier(f"{folder}__{r['stem']}" if same else r["stem"])
+        while name in used:   # files whose names differ only in signs or case
+            name += "_"
+        used.add(name)
         if r["kind"] == "repeat":
             view = _view(members, r["path"], MEMBER_COLUMNS, "details_json", r["fields"] or [])
         else:

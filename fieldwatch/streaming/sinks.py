@@ -34,7 +34,8 @@ def upsert_greatest(rows: DataFrame, table: str, keys: Sequence[str], rank: Call
     part = partition() if partition else F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     incoming = rows.withColumn("bucket", part)
     if storage.exists(spark, table):
-        current = (spark.read.parquet(table)
+        # A table without rows has no file to take the schema from.
+        current = (spark.read.schema(incoming.schema).parquet(table)
                    .join(incoming.select("bucket").distinct(), "bucket", "left_semi")
                    .select(*incoming.columns))
         incoming = current.unionByName(incoming)
@@ -48,7 +49,6 @@ def upsert_greatest(rows: DataFrame, table: str, keys: Sequence[str], rank: Call
      .partitionBy("bucket").parquet(table))
 
 
-def read_table(spark, table: str) -> DataFrame:
-    """A sink table without its bucket column."""
-    out = spark.read.parquet(table)
-    return out.drop("bucket") if "bucket" in out.columns else out
+def read_table(spark, table: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of a sink table, which may have no rows yet."""
+    return spark.read.schema(schema).parquet(table).drop("bucket")

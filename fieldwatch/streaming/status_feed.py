@@ -130,7 +130,9 @@ def _interval_ms(spark: SparkSession, text: str) -> int:
     return int(spark.sql(f"SELECT INTERVAL {text}").first()[0].total_seconds() * 1000)
 
 
-LATEST_COLUMNS = ("execution_arn", "state_machine_arn", "status", "start_time", "stop_time", "updated_at")
+LATEST_SCHEMA = ("execution_arn string, state_machine_arn string, status string, "
+                 "start_time timestamp, stop_time timestamp, updated_at timestamp")
+HOURLY_SCHEMA = "pipeline string, hour timestamp, status string, events bigint"
 
 
 def _latest_rank():
@@ -163,7 +165,7 @@ def run_status_latest_stream(spark: SparkSession, source: str, file_glob: str |
 
     _run(read_feed(spark, source, file_glob, max_files_per_trigger).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint), trigger)
-    return read_table(spark, table).select(*LATEST_COLUMNS)
+    return read_table(spark, table, LATEST_SCHEMA)
 
 
 def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -195,7 +197,7 @@ def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str |
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint), trigger)
-    return read_table(spark, table).select("pipeline", "hour", "status", "events")
+    return read_table(spark, table, HOURLY_SCHEMA)
 
 
 def failure_alert_stream(spark: SparkSession, source: str, histories: DataFrame, file_glob: str | None = None,

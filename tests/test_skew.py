@@ -68,14 +68,14 @@ def test_hot_household_and_hot_form(spark):
     assert got == {"hot": (3000, 2), "cold": (10, 2)}
 
 
-def test_duplicates_same_beyond_the_broadcast_bound(spark):
+def test_duplicates_of_a_hot_key_match_counting_in_python(spark):
     from fieldwatch.operators.cleaning import clean_submissions
 
     data = skewed_rows() + [skewed_rows()[0]] * 300
     rows = spark.createDataFrame(data, ROWS)
-    small = {tuple(r) for r in submissions.duplicate_submissions(rows).collect()}
-    large = {tuple(r) for r in submissions.duplicate_submissions(rows, max_broadcast_keys=0).collect()}
-    assert small == large and len(small) > 0
-    a = {tuple(r) for r in clean_submissions(rows).collect()}
-    b = {tuple(r) for r in clean_submissions(rows, max_broadcast_keys=0).collect()}
-    assert a == b
+    key = [c.split()[0] for c in ROWS.split(", ")].index("key")
+    copies, versions = Counter(r[key] for r in data), Counter(r[key] for r in set(data))
+    got = {r.key: (r.copies, r.versions) for r in submissions.duplicate_submissions(rows).collect()}
+    assert got == {k: (n, versions[k]) for k, n in copies.items() if n > 1}
+    cleaned = {r.key: (r.copies, r.versions) for r in clean_submissions(rows).collect()}
+    assert cleaned == {k: (n, versions[k]) for k, n in copies.items()}

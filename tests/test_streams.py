@@ -103,3 +103,19 @@ def test_dedup_stream_with_state_expiry(spark, data_dir, scratch, feed):
                     output=f"{scratch}/o", checkpoint=f"{scratch}/c")
     _, expected = duckdb_rows(f"{data_dir}/odd", reference_sql()["status_event_dedup_stream"])
     assert spark_rows(out) == expected
+
+
+@pytest.mark.parametrize("job", ["run_status_latest_stream", "run_status_hourly_stream", "failure_alert_stream"])
+def test_first_batch_without_relevant_events(spark, data_dir, scratch, job):
+    """A stream that starts on events it ignores works once relevant ones arrive."""
+    table = pq.read_table(f"{data_dir}/odd/status_changes.parquet")
+    relevant = [s == "aws.states" for s in table["source"].to_pylist()]
+    folder = f"{scratch}/quiet"
+    os.makedirs(folder)
+    pq.write_table(table.filter([not r for r in relevant]), f"{folder}/part-0.parquet")
+    extra = [spark.read.parquet(f"{data_dir}/odd/run_histories.parquet")] if job == "failure_alert_stream" else []
+    run = getattr(status_feed, job)
+    place = {"outbox" if extra else "table": f"{scratch}/out", "checkpoint": f"{scratch}/c"}
+    assert run(spark, folder, *extra, **place).count() == 0
+    pq.write_table(table.filter(relevant), f"{folder}/part-1.parquet")
+    assert run(spark, folder, *extra, **place).count() > 0
