@@ -3,6 +3,7 @@
     spark-submit fieldwatch/cli.py list
     spark-submit fieldwatch/cli.py run consent_aging --tables /data/monitoring --output /dwh/consent_aging
     spark-submit fieldwatch/cli.py explain submission_summary --tables /data/monitoring
+    python -m fieldwatch run submission_summary_from_store --tables /store
     python -m fieldwatch run submission_summary --tables /data/monitoring --param as_of=2024-01-25T21:00:00
 
 A job's result is written as Snappy Parquet to ``--output`` (replacing the
@@ -22,9 +23,9 @@ import datetime as dt
 import inspect
 import sys
 
-from fieldwatch.plans import exports, messages, monitoring, streams
+from fieldwatch.plans import exports, messages, monitoring, store, streams
 
-JOB_MODULES = (monitoring, exports, messages, streams)
+JOB_MODULES = (monitoring, exports, messages, streams, store)
 
 
 def jobs() -> dict:
@@ -72,13 +73,13 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet for each table")
+    run.add_argument("--tables", required=True, help="folder with <table>.parquet for each table, or with the files that a file job reads")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     run.add_argument("--show", type=int, default=20, help="rows to print without --output")
     explain = sub.add_parser("explain", help="print a job's physical plan")
     explain.add_argument("job")
-    explain.add_argument("--tables", required=True, help="folder holding <table>.parquet for each table")
+    explain.add_argument("--tables", required=True, help="folder with <table>.parquet for each table, or with the files that a file job reads")
     explain.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     args = parser.parse_args(argv)
 

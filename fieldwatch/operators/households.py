@@ -77,6 +77,7 @@ def household_links(rows: DataFrame, members: DataFrame) -> DataFrame:
 def household_components(links: DataFrame) -> DataFrame:
     """Households linked through shared people, grouped into connected components.
 
+    ``links`` holds distinct (hhid, extid) pairs.
     Label propagation on the bipartite household-person graph: every household
     starts with its own id as label; each round a person takes the smallest label
     of its households, a household the smallest label of its people, and then
@@ -94,7 +95,9 @@ def household_components(links: DataFrame) -> DataFrame:
 
     spark = links.sparkSession
     shared_dir(spark)
-    edges = links.select("hhid", "extid").checkpoint()
+    # Most people belong to one household and link nothing.
+    linking = links.groupBy("extid").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    edges = links.join(linking, "extid", "left_semi").select("hhid", "extid").checkpoint()
     if edges.isEmpty():
         return spark.createDataFrame([], "hhid string, component string, size bigint")
     labels = edges.select("hhid").distinct().withColumn("label", F.col("hhid")).checkpoint()

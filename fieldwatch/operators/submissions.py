@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.dates import (
     MICROS_PER_DAY, MICROS_PER_HOUR, day_start_micros, epoch_micros, to_utc_datetime, visit_date)
 from fieldwatch.functions.text import file_name, file_stem, null_tokens
+from fieldwatch.operators.versions import best_rows
 
 FORM_PREFIX = "clean-form/"
 DEFAULT_AS_OF = "2024-01-25 21:00:00"
@@ -238,3 +239,18 @@ def worker_form_mix(rows: DataFrame, files: DataFrame, as_of=DEFAULT_AS_OF, pref
     return (pairs.join(done, ["wid", "path"], "left")
             .select("wid", "path", file_stem("path").alias("fid"), F.coalesce("submissions", F.lit(0)).alias("submissions"),
                     F.coalesce("households", F.lit(0)).alias("households")))
+
+
+def form_history(rows: DataFrame) -> DataFrame:
+    """Every version of each submission with the time from which, and until which, it was valid.
+
+    Of versions received at the same moment one counts, and a version that changes nothing is left out.
+    """
+    others = ["path", "todays_date", "wid", "hhid", "fields_json"]
+    versions = best_rows(rows.select("key", "submission_date", *others), ["key", "submission_date"],
+                         ["todays_date", "fields_json", "path", "wid", "hhid"])
+    in_order = Window.partitionBy("key").orderBy("submission_date")
+    before = F.lag(F.struct(*others)).over(in_order)
+    changed = versions.withColumn("changed", ~before.eqNullSafe(F.struct(*others))).where("changed")
+    return changed.select("key", *others, F.col("submission_date").alias("valid_from"),
+                          F.lead("submission_date").over(in_order).alias("valid_to"))

@@ -110,3 +110,18 @@ def anomaly_detection_rules(spark: SparkSession, folder: str, ledger: str | None
     clean = clean_submissions(load(spark, folder, "form_rows"))
     detected = detect_anomalies(clean, load(spark, folder, "member_rows"), load(spark, folder, "participants"))
     return export_parquet(detected, ledger or work_path(spark, "ledgers", "anomalies_detection"))
+
+
+def clean_form_history(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """Write the history of all submissions: each version with the time it was valid."""
+    from fieldwatch.operators.submissions import form_history
+
+    return export_parquet(form_history(load(spark, folder, "form_rows")), prefix or work_path(spark, "form_history"))
+
+
+def metadata_build(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """Rebuild the participant table from the roster and the latest submissions."""
+    from fieldwatch.operators.metadata import participant_metadata
+
+    built = participant_metadata(*[load(spark, folder, t) for t in ("participants", "member_rows", "form_rows")])
+    return export_parquet(built, prefix or work_path(spark, "metadata"))

@@ -1,6 +1,6 @@
-"""Jobs that read the cleaned form CSV files directly from the file store.
+"""Jobs that read files as they come: form CSV files, the site files table, and fetched run histories.
 
-The store is listed once, the main form files are selected from the listing
+The form store is listed once, the main form files are selected from the listing
 (repeat groups, sidecars and other objects are never opened), and the selected
 files are read with one CSV scan per distinct header.  The counting is the same
 code as for the Parquet tables.
@@ -9,30 +9,68 @@ code as for the Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldwatch.operators import digests, submissions
+from fieldwatch.operators import digests, site_forms, submissions
 from fieldwatch.plans.outbox import append_new_messages
 from fieldwatch.session import source_tag, work_path
 from fieldwatch.sources.files import list_store_files, read_csv_files
+from fieldwatch.sources.histories import read_raw_histories
+from fieldwatch.sources.site_files import FIELDS, read_site_files
+from fieldwatch.sources.tables import load
 
 
-def store_form_rows(spark: SparkSession, root: str, prefix: str = submissions.FORM_PREFIX):
-    """(listing, rows of the selected form files) for a store root."""
-    files = list_store_files(spark, root)
+def _store_form_rows(spark: SparkSession, folder: str, prefix: str = submissions.FORM_PREFIX):
+    """(listing, rows of the selected form files) for the store below ``folder``."""
+    files = list_store_files(spark, folder)
     selected = [r["path"] for r in submissions.selected_form_files(files, prefix).collect()]
-    return files, read_csv_files(spark, root, selected)
+    rows = read_csv_files(spark, folder, selected)
+    # Forms without visits, or a store without forms, lack the column.
+    return files, rows if "todays_date" in rows.columns else rows.withColumn("todays_date", F.lit(None).cast("string"))
 
 
-def submission_summary_from_store(spark: SparkSession, root: str, as_of=submissions.DEFAULT_AS_OF,
+def submission_summary_from_store(spark: SparkSession, folder: str, as_of=submissions.DEFAULT_AS_OF,
                                   active_only: bool = True) -> DataFrame:
     """Per form file in the store: total, today's and past-week submissions."""
-    files, rows = store_form_rows(spark, root)
+    files, rows = _store_form_rows(spark, folder)
     return submissions.submission_summary(rows, files, as_of, active_only)
 
 
-def form_submission_digest_from_store(spark: SparkSession, root: str, as_of=submissions.DEFAULT_AS_OF,
+def form_submission_digest_from_store(spark: SparkSession, folder: str, as_of=submissions.DEFAULT_AS_OF,
                                       outbox: str | None = None) -> DataFrame:
     """Queue the daily form digest computed from the store's CSV files."""
-    summary = submission_summary_from_store(spark, root, as_of)
+    summary = submission_summary_from_store(spark, folder, as_of)
     message = digests.form_submission_digest(summary, as_of)
-    return append_new_messages(message, outbox or work_path(spark, "outbox", source_tag(root)))
+    return append_new_messages(message, outbox or work_path(spark, "outbox", source_tag(folder)))
+
+
+def run_histories_from_json(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+    """Run histories fetched as JSON files, in the layout of the table that reports and alerts read."""
+    return read_raw_histories(spark, folder, multi_line)
+
+
+def _site_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_site_files(load(spark, folder, "site_files"))
+
+
+def form_store_load(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load the form files of all sites into one table of records.
+
+    The table has a partition for each kind of row: ``record``, ``header``, and ``surplus`` for the path and
+    number of records with more values than their header, which are set aside and not returned.
+    """
+    table = table or work_path(spark, "site_records", source_tag(folder))
+    _site_records(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "kind").parquet(table)
+    return (spark.read.schema(f"path string, fid string, record bigint, fields {FIELDS}, kind string").parquet(table)
+            .where("kind = 'record'").drop("kind"))
+
+
+def form_schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and types of each form over the files of all sites."""
+    return site_forms.schema_catalog(_site_records(spark, folder))
+
+
+def household_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """People listed in two or more households, with their visits in each."""
+    return site_forms.household_moves(_site_records(spark, folder))

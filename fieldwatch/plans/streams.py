@@ -1,11 +1,11 @@
-"""Stream jobs bound to a folder of tables, reading ``status_changes`` as the feed."""
+"""Stream jobs bound to a folder of tables, reading ``status_changes`` or ``form_rows`` as the feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.sources.tables import load
-from fieldwatch.streaming import status_feed
+from fieldwatch.streaming import form_feed, status_feed
 
 FEED_FILE = "status_changes.parquet"
 
@@ -32,5 +32,10 @@ def run_status_hourly_stream(spark: SparkSession, folder: str, **options) -> Dat
 
 def failure_alert_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Failure-report messages for failed watched runs, queued once each."""
-    return status_feed.failure_alert_stream(spark, folder, load(spark, folder, "run_histories"), FEED_FILE,
+    return status_feed.failure_alert_stream(spark, folder, lambda: load(spark, folder, "run_histories"), FEED_FILE,
                                             **options)
+
+
+def clean_form_refresh_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Latest version of every submission, kept current by a checkpointed stream."""
+    return form_feed.clean_form_refresh_stream(spark, folder, "form_rows.parquet", **options)

@@ -1,54 +1,23 @@
-"""An idempotent table sink for ``foreachBatch``.
+"""A table for ``foreachBatch`` that keeps one row per key.
 
-A micro-batch may be replayed after a failure, so the sink gives the same table
-content whether a batch is applied once or twice: ``upsert_greatest`` keeps, per
-key, the row with the greatest rank.  The table is partitioned by a function of
-the key (a hash bucket, or a day); a batch rewrites only the partitions it
-touches (dynamic partition overwrite), after checkpointing the merged rows so
-the rewrite never reads the files it replaces.
+Every micro-batch is written to a partition of its own, so its work follows the batch and not the
+table.  A batch replayed after a failure replaces its partition and changes nothing.  The row that
+counts for a key is picked when the table is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.session import shared_dir
-from fieldwatch.sources import storage
-
-
-def upsert_greatest(rows: DataFrame, table: str, keys: Sequence[str], rank: Callable[[], Column],
-                    buckets: int = 64, partition: Callable[[], Column] | None = None) -> None:
-    """Merge ``rows`` into ``table`` keeping the row of greatest ``rank()`` per key.
 
-    Rows are stored in partitions named by ``partition()`` (a function of the key
-    columns, so a key never moves), by default a hash bucket of the key.  A
-    partition function with time locality (such as the day of an hourly key)
-    keeps each batch's rewrite to the recent partitions it touches.
-    """
-    spark = rows.sparkSession
-    shared_dir(spark)
-    values = [c for c in rows.columns if c not in keys]
-    part = partition() if partition else F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    incoming = rows.withColumn("bucket", part)
-    if storage.exists(spark, table):
-        # A table without rows has no file to take the schema from.
-        current = (spark.read.schema(incoming.schema).parquet(table)
-                   .join(incoming.select("bucket").distinct(), "bucket", "left_semi")
-                   .select(*incoming.columns))
-        incoming = current.unionByName(incoming)
-    merged = (incoming.groupBy("bucket", *keys)
-              .agg(F.max(F.struct(rank().alias("_rank"), *values)).alias("_best"))
-              .select("bucket", *keys, *[F.col(f"_best.{c}").alias(c) for c in values])
-              .checkpoint())
-    # One writer task per touched partition, so each partition gets one file per batch
-    # rather than one per shuffle partition.
-    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+def write_batch(rows: DataFrame, table: str, batch: int) -> None:
+    """Write the rows of micro-batch number ``batch``, replacing those of an earlier attempt."""
+    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
 
 
-def read_table(spark, table: str, schema: str) -> DataFrame:
-    """The columns of ``schema`` of a sink table, which may have no rows yet."""
-    return spark.read.schema(schema).parquet(table).drop("bucket")
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all batches; ``schema`` is given because a table may have no file yet."""
+    rows = spark.read.schema(schema).parquet(table)
+    return rows.drop("batch")

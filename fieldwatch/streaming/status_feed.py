@@ -3,31 +3,34 @@
 The feed is a folder of Parquet files that grows as events arrive; each job
 reads it with a file stream source and keeps its progress in a checkpoint, so a
 restarted job continues where it stopped; ``max_files_per_trigger`` bounds the
-files taken per micro-batch when a large backlog arrives.  Jobs run with the ``availableNow``
-trigger by default (process what has arrived, then stop), which suits a
-scheduled refresh; pass ``trigger={"processingTime": "1 minute"}`` for a
-continuously running query.
+files taken per micro-batch when a large backlog arrives.
+
+Every job comes in two forms.  ``start_...`` starts the stream and returns the running query, with any
+trigger: by default it takes what has arrived and stops; ``{"processingTime": "1 minute"}`` goes on until
+the query is stopped.  The job named ``..._stream`` processes what has arrived, waits, and returns the table.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from fieldwatch.functions.dates import utc_date, utc_hour
+from fieldwatch.functions.dates import utc_hour
 from fieldwatch.functions.text import last_field
 from fieldwatch.operators.reports import failure_reports
 from fieldwatch.operators.status import WATCHED_PIPELINES, is_status_change, is_watched_failure
-from fieldwatch.plans.outbox import append_new_messages, read_outbox
+from fieldwatch.operators.versions import best_rows
+from fieldwatch.plans.outbox import MESSAGE_COLUMNS, OUTBOX_SCHEMA
 from fieldwatch.session import source_tag, work_path
-from fieldwatch.streaming.sinks import read_table, upsert_greatest
+from fieldwatch.streaming.sinks import read_batches, write_batch
 
 
 def read_feed(spark: SparkSession, source: str, file_glob: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The status feed as a streaming DataFrame (schema taken from the files present)."""
+    """A folder of Parquet files as a streaming DataFrame (schema taken from the files present)."""
     batch_reader = spark.read
     stream_reader = spark.readStream
     if file_glob:
@@ -38,190 +41,171 @@ def read_feed(spark: SparkSession, source: str, file_glob: str | None = None,
     return stream_reader.schema(batch_reader.parquet(source).schema).parquet(source)
 
 
-def _state_dir(spark: SparkSession, job: str, source: str, file_glob: str | None) -> str:
-    return work_path(spark, "streams", f"{job}-{source_tag(f'{source}|{file_glob}')}")
+def places(spark: SparkSession, job: str, source: str, file_glob: str | None, output: str | None,
+           checkpoint: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders, by default the same ones for a source in every session."""
+    state = work_path(spark, "streams", f"{job}-{source_tag(f'{source}|{file_glob}')}")
+    return output or f"{state}/table", checkpoint or f"{state}/progress"
 
 
-def _run(writer, trigger: dict | None):
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    if trigger is None or trigger.get("availableNow"):
-        query.awaitTermination()
-    return query
+def start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def failed_status_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                         output: str | None = None, checkpoint: str | None = None,
-                         watch=WATCHED_PIPELINES, trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+FAILED_SCHEMA = ("id string, execution_arn string, state_machine_arn string, time timestamp, "
+                 "received_at timestamp")
+
+
+def start_failed_status(feed: DataFrame, output: str, checkpoint: str, watch=WATCHED_PIPELINES,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Pass failure events of watched workflows (redeliveries kept) to a Parquet folder.
 
-    The file sink commits each batch with the checkpoint, so a restart neither
-    loses nor repeats rows.  Returns the folder's content.
+    The file sink commits each batch with the checkpoint, so a restart neither loses nor repeats rows.
     """
-    state = _state_dir(spark, "failed_status", source, file_glob)
-    output, checkpoint = output or f"{state}/output", checkpoint or f"{state}/checkpoint"
-    events = read_feed(spark, source, file_glob, max_files_per_trigger).where(is_watched_failure(watch)).select(
+    events = feed.where(is_watched_failure(watch)).select(
         "id", F.col("detail.executionArn").alias("execution_arn"),
         F.col("detail.stateMachineArn").alias("state_machine_arn"), "time", "received_at")
-    _run(events.writeStream.format("parquet").option("path", output)
-         .option("checkpointLocation", checkpoint), trigger)
-    return spark.read.parquet(output)
+    return start(events.writeStream.format("parquet").option("path", output), checkpoint, trigger)
+
+
+def failed_status_stream(spark: SparkSession, source: str, file_glob: str | None = None,
+                         output: str | None = None, checkpoint: str | None = None,
+                         watch=WATCHED_PIPELINES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Failure events of watched workflows received so far."""
+    output, checkpoint = places(spark, "failed_status", source, file_glob, output, checkpoint)
+    feed = read_feed(spark, source, file_glob, max_files_per_trigger)
+    start_failed_status(feed, output, checkpoint, watch).awaitTermination()
+    return spark.read.schema(FAILED_SCHEMA).parquet(output)
 
 
-DEDUP_COLUMNS = ("id", "source", "detail_type", "time", "execution_arn", "status", "received_at")
+ARRIVAL_SCHEMA = ("id string, source string, detail_type string, time timestamp, execution_arn string, "
+                  "status string, received_at timestamp")
+ARRIVAL_ORDER = ("received_at", "time", "status", "execution_arn", "source", "detail_type")
 
 
-DEDUP_ORDER = ["received_at", "time", "status", "execution_arn", "source", "detail_type"]
+def start_first_arrivals(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store the first arrival of every event id in each batch; ``first_arrivals`` picks the first of all."""
+    events = feed.select("id", "source", "detail_type", "time", F.col("detail.executionArn").alias("execution_arn"),
+                         F.col("detail.status").alias("status"), "received_at")
 
+    def store(batch: DataFrame, number: int) -> None:
+        write_batch(best_rows(batch, ["id"], ARRIVAL_ORDER, least=True), table, number)
 
-def _emit_first_arrival(forget_after_ms: int | None):
-    """Per event id: emit its first row once, remembering in keyed state that it was emitted."""
+    return start(events.writeStream.foreachBatch(store), checkpoint, trigger)
 
-    def emit(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(DEDUP_ORDER, na_position="first", kind="mergesort").head(1)
-        state.update((True,))
-        if forget_after_ms:
-            last_ms = int(pd.Timestamp(rows["received_at"].max()).value // 1_000_000)
-            state.setTimeoutTimestamp(max(last_ms + forget_after_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[list(DEDUP_COLUMNS)]
 
-    return emit
+def first_arrivals(spark: SparkSession, table: str) -> DataFrame:
+    """Each event once: the arrival that is smallest by time of receipt, whatever batch it came in."""
+    return best_rows(read_batches(spark, table, ARRIVAL_SCHEMA), ["id"], ARRIVAL_ORDER, least=True)
 
 
 def status_event_dedup_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                              output: str | None = None, checkpoint: str | None = None,
-                              trigger: dict | None = None, forget_after: str | None = None,
+                              table: str | None = None, checkpoint: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep each status event once, from its first arrival.
-
-    Events are grouped by id in a stateful operator whose state records that the
-    id was emitted: a later redelivery finds the flag with one state lookup, and
-    within a micro-batch the earliest arrival is chosen by (received_at, time,
-    status, execution_arn), nulls first.  State and the Parquet file sink commit
-    with the checkpoint, so a restart emits no id twice.  By default every id is
-    remembered (exact); ``forget_after`` (for example ``"30 days"``) drops an id's
-    state once the arrival watermark has passed its last arrival by that much.
-    """
-    state = _state_dir(spark, "status_dedup", source, file_glob)
-    output, checkpoint = output or f"{state}/output", checkpoint or f"{state}/checkpoint"
-    feed = read_feed(spark, source, file_glob, max_files_per_trigger).select(
-        "id", "source", "detail_type", "time", F.col("detail.executionArn").alias("execution_arn"),
-        F.col("detail.status").alias("status"), "received_at")
-    timeout, forget_ms = GroupStateTimeout.NoTimeout, None
-    if forget_after:
-        feed = feed.withWatermark("received_at", forget_after)
-        timeout = GroupStateTimeout.EventTimeTimeout
-        forget_ms = _interval_ms(spark, forget_after)
-    firsts = feed.groupBy("id").applyInPandasWithState(
-        _emit_first_arrival(forget_ms), feed.schema, "emitted boolean", "append", timeout)
-    _run(firsts.writeStream.format("parquet").option("path", output)
-         .option("checkpointLocation", checkpoint), trigger)
-    return spark.read.parquet(output).select(*DEDUP_COLUMNS)
-
-
-def _interval_ms(spark: SparkSession, text: str) -> int:
-    """Milliseconds in an interval text such as '30 days' (a day-time interval)."""
-    return int(spark.sql(f"SELECT INTERVAL {text}").first()[0].total_seconds() * 1000)
+    """Status events received so far, without redeliveries."""
+    table, checkpoint = places(spark, "first_arrivals", source, file_glob, table, checkpoint)
+    feed = read_feed(spark, source, file_glob, max_files_per_trigger)
+    start_first_arrivals(feed, table, checkpoint).awaitTermination()
+    return first_arrivals(spark, table)
 
 
 LATEST_SCHEMA = ("execution_arn string, state_machine_arn string, status string, "
                  "start_time timestamp, stop_time timestamp, updated_at timestamp")
-HOURLY_SCHEMA = "pipeline string, hour timestamp, status string, events bigint"
 
 
-def _latest_rank():
-    return F.struct(F.col("updated_at"), (F.col("status") != "RUNNING").alias("final"), F.col("status"))
+def _latest(rows: DataFrame) -> DataFrame:
+    """The latest status per run: greatest event time, then one other than RUNNING, then the greatest status."""
+    return best_rows(rows, ["execution_arn"], ["updated_at", F.col("status") != "RUNNING", "status"])
 
 
-def run_status_latest_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                             table: str | None = None, checkpoint: str | None = None,
-                             trigger: dict | None = None, buckets: int = 64,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep a table of each run's latest status, upserted from the feed.
-
-    Latest = greatest event time; ties prefer a status other than RUNNING, then
-    the greatest status.  Late events update the row whenever they are newer.
-    The table is the job's state: each batch merges into the hash buckets it
-    touches, so the work per batch follows the batch, not the table.
-    """
-    state = _state_dir(spark, "run_status_latest", source, file_glob)
-    table, checkpoint = table or f"{state}/table", checkpoint or f"{state}/checkpoint"
-
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.where(is_status_change()).select(
+def start_latest_status(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store the latest status of the runs in each batch; ``latest_status`` picks the latest of all."""
+    def store(batch: DataFrame, number: int) -> None:
+        write_batch(_latest(batch.where(is_status_change()).select(
             F.col("detail.executionArn").alias("execution_arn"),
             F.col("detail.stateMachineArn").alias("state_machine_arn"),
             F.col("detail.status").alias("status"),
             F.timestamp_millis("detail.startDate").alias("start_time"),
             F.timestamp_millis("detail.stopDate").alias("stop_time"),
-            F.col("time").alias("updated_at"))
-        upsert_greatest(rows, table, ["execution_arn"], _latest_rank, buckets)
+            F.col("time").alias("updated_at"))), table, number)
 
-    _run(read_feed(spark, source, file_glob, max_files_per_trigger).writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint), trigger)
-    return read_table(spark, table, LATEST_SCHEMA)
+    return start(feed.writeStream.foreachBatch(store), checkpoint, trigger)
 
 
-def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str | None = None,
+def latest_status(spark: SparkSession, table: str) -> DataFrame:
+    """One row per run with its latest status; late events count only if they are newer."""
+    return _latest(read_batches(spark, table, LATEST_SCHEMA))
+
+
+def run_status_latest_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                              table: str | None = None, checkpoint: str | None = None,
-                             trigger: dict | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly counts of distinct status events per (pipeline, UTC hour, status).
-
-    Redeliveries are dropped by streaming deduplication on (event id, group) and
-    the counts are a streaming aggregation, both kept in the checkpointed state store
-    with no watermark, so events count however late they arrive.  Each batch's
-    updated counts replace the stored ones (counts only grow, so the greatest
-    wins and a replay changes nothing).  The table is partitioned by day, so a
-    batch rewrites only the days it touched.  For long-running feeds use the
-    RocksDB state store provider.
+    """Latest status of every run seen so far."""
+    table, checkpoint = places(spark, "latest_status", source, file_glob, table, checkpoint)
+    feed = read_feed(spark, source, file_glob, max_files_per_trigger)
+    start_latest_status(feed, table, checkpoint).awaitTermination()
+    return latest_status(spark, table)
+
+
+HOURLY_SCHEMA = "pipeline string, hour timestamp, status string, events bigint"
+HOURLY_KEYS = ["pipeline", "hour", "status"]
+
+
+def start_hourly_counts(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count distinct status events per (pipeline, UTC hour, status).
+
+    Redeliveries are dropped by streaming deduplication on (event id, group) and the counts are a streaming
+    aggregation, both kept in the state store with no watermark, so events count however late they arrive.
+    Each batch stores the counts it changed.  Use the RocksDB state store for long-running feeds.
     """
-    state = _state_dir(spark, "run_status_hourly", source, file_glob)
-    table, checkpoint = table or f"{state}/table", checkpoint or f"{state}/checkpoint"
-    counts = (read_feed(spark, source, file_glob, max_files_per_trigger).where(is_status_change())
+    counts = (feed.where(is_status_change())
               .select("id", last_field("detail.stateMachineArn").alias("pipeline"),
                       utc_hour("time").alias("hour"), F.col("detail.status").alias("status"))
-              .dropDuplicates(["id", "pipeline", "hour", "status"])
-              .groupBy("pipeline", "hour", "status")
-              .agg(F.count(F.lit(1)).alias("events")))
+              .dropDuplicates(["id", *HOURLY_KEYS])
+              .groupBy(*HOURLY_KEYS).agg(F.count(F.lit(1)).alias("events")))
+    return start(counts.writeStream.outputMode("update").foreachBatch(lambda b, n: write_batch(b, table, n)),
+                 checkpoint, trigger)
 
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        upsert_greatest(batch, table, ["pipeline", "hour", "status"], lambda: F.col("events"),
-                        partition=lambda: F.date_format(utc_date("hour"), "yyyy-MM-dd"))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint), trigger)
-    return read_table(spark, table, HOURLY_SCHEMA)
+def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts as they stand: they only grow, so the greatest is the last."""
+    return read_batches(spark, table, HOURLY_SCHEMA).groupBy(*HOURLY_KEYS).agg(F.max("events").alias("events"))
 
 
-def failure_alert_stream(spark: SparkSession, source: str, histories: DataFrame, file_glob: str | None = None,
-                         outbox: str | None = None, checkpoint: str | None = None, watch=WATCHED_PIPELINES,
-                         trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Turn each failed watched run into one failure-report message in the outbox.
+def run_status_hourly_stream(spark: SparkSession, source: str, file_glob: str | None = None,
+                             table: str | None = None, checkpoint: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly counts of distinct status events received so far."""
+    table, checkpoint = places(spark, "hourly_counts", source, file_glob, table, checkpoint)
+    feed = read_feed(spark, source, file_glob, max_files_per_trigger)
+    start_hourly_counts(feed, table, checkpoint).awaitTermination()
+    return hourly_counts(spark, table)
+
+
+def start_failure_alerts(feed: DataFrame, histories: Callable[[], DataFrame], outbox: str, checkpoint: str,
+                         watch=WATCHED_PIPELINES, trigger: dict | None = None) -> StreamingQuery:
+    """Queue one failure-report message per failed watched run.
 
-    Each batch's failed runs are reported (joined to the fetched histories) and
-    queued only when their run id is not in the outbox yet, so redeliveries,
-    restarts and replayed batches never queue a run twice.  Returns the queued
-    alert messages.
+    Stream state remembers the runs already reported, so redeliveries and restarts queue nothing twice.
+    ``histories`` is called in every batch and thus sees files that arrived after the start.  The
+    ``outbox`` folder belongs to this stream: its messages lie in one partition per batch.
     """
-    state = _state_dir(spark, "failure_alerts", source, file_glob)
-    outbox, checkpoint = outbox or f"{state}/outbox", checkpoint or f"{state}/checkpoint"
-
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        runs = (batch.where(is_watched_failure(watch))
-                .groupBy(F.col("detail.executionArn").alias("execution_arn"))
-                .agg(F.max("region").alias("region")))
-        reports = failure_reports(runs, histories)
-        append_new_messages(reports.select(F.col("execution_arn").alias("message_key"),
-                                           F.lit("alerts").alias("channel"), "payload"), outbox)
-
-    _run(read_feed(spark, source, file_glob, max_files_per_trigger).writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint), trigger)
-    return read_outbox(spark, outbox, "alerts")
+    runs = (feed.where(is_watched_failure(watch))
+            .select(F.col("detail.executionArn").alias("execution_arn"), "region")
+            .dropDuplicates(["execution_arn"]))
+
+    def queue(batch: DataFrame, number: int) -> None:
+        write_batch(failure_reports(batch, histories()).select(
+            F.col("execution_arn").alias("message_key"), "payload", F.lit("alerts").alias("channel")), outbox, number)
+
+    return start(runs.writeStream.foreachBatch(queue), checkpoint, trigger)
+
+
+def failure_alert_stream(spark: SparkSession, source: str, histories: Callable[[], DataFrame],
+                         file_glob: str | None = None, outbox: str | None = None, checkpoint: str | None = None,
+                         watch=WATCHED_PIPELINES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Failure-report messages of the failed watched runs received so far."""
+    outbox, checkpoint = places(spark, "alert_messages", source, file_glob, outbox, checkpoint)
+    feed = read_feed(spark, source, file_glob, max_files_per_trigger)
+    start_failure_alerts(feed, histories, outbox, checkpoint, watch).awaitTermination()
+    return read_batches(spark, outbox, OUTBOX_SCHEMA).select(*MESSAGE_COLUMNS)
