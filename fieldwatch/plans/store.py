@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwatch.operators import digests, site_forms, submissions
+from fieldwatch.plans.exports import export_parquet
 from fieldwatch.plans.outbox import append_new_messages
 from fieldwatch.session import source_tag, work_path
 from fieldwatch.sources.files import list_store_files, read_csv_files
 from fieldwatch.sources.histories import read_raw_histories
-from fieldwatch.sources.site_files import FIELDS, read_site_files
+from fieldwatch.sources.site_files import read_site_files
 from fieldwatch.sources.tables import load
 
 
@@ -56,14 +57,11 @@ def _site_records(spark: SparkSession, folder: str) -> DataFrame:
 def form_store_load(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Load the form files of all sites into one table of records.
 
-    The table has a partition for each kind of row: ``record``, ``header``, and ``surplus`` for the path and
-    number of records with more values than their header, which are set aside and not returned.
+    The stored table tells the kind of each row: ``record``, ``header``, or ``surplus`` for the path and number
+    of records with more values than their header, which are set aside and not returned.
     """
-    table = table or work_path(spark, "site_records", source_tag(folder))
-    _site_records(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "kind").parquet(table)
-    return (spark.read.schema(f"path string, fid string, record bigint, fields {FIELDS}, kind string").parquet(table)
-            .where("kind = 'record'").drop("kind"))
+    loaded = export_parquet(_site_records(spark, folder), table or work_path(spark, "site_records", source_tag(folder)))
+    return loaded.where("kind = 'record'").drop("kind")
 
 
 def form_schema_catalog(spark: SparkSession, folder: str) -> DataFrame:

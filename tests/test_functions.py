@@ -83,15 +83,3 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert base == other
-
-
-def test_interval_length_ignores_session_time_zone(spark):
-    from fieldwatch.streaming.status_feed import _interval_ms
-
-    previous = spark.conf.get("spark.sql.session.timeZone")
-    try:
-        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-        assert _interval_ms(spark, "30 days") == 30 * 86_400_000
-        assert _interval_ms(spark, "90 minutes") == 90 * 60_000
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", previous)

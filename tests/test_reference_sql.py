@@ -17,7 +17,7 @@ WRITE_OPTIONS = {
     "metadata_snapshot_write": lambda d: {"history_path": f"{d}/hist"},
     "backup_recovery_merge": lambda d: {"output": f"{d}/merged"},
     "failed_status_stream": lambda d: {"output": f"{d}/out", "checkpoint": f"{d}/ckpt"},
-    "status_event_dedup_stream": lambda d: {"output": f"{d}/out", "checkpoint": f"{d}/ckpt"},
+    "status_event_dedup_stream": lambda d: {"table": f"{d}/out", "checkpoint": f"{d}/ckpt"},
     "run_status_latest_stream": lambda d: {"table": f"{d}/out", "checkpoint": f"{d}/ckpt"},
     "run_status_hourly_stream": lambda d: {"table": f"{d}/out", "checkpoint": f"{d}/ckpt"},
 }
