@@ -34,6 +34,7 @@ CHUNK_BYTES = 1 << 20
 ERRORS = 4.5         # standard errors of the estimate allowed for; passed by chance once in 300,000 pairs
 
 SMALL_BUCKET = 8
+FILTER_ROWS = 1 << 18   # rows of 64 bits in the table that finds the texts to compare
 
 _U = np.uint64
 BASE = _U(0x9E3779B97F4A7C15)   # an odd multiplier, so that it has an inverse modulo 2 ** 64
@@ -167,6 +168,21 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, shingles array<bigint>")
 
 
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``wanted`` (doc_id, distinct).
+
+    Most other texts are left out before anything is shuffled, by a table with one bit for every hash value of an
+    id.  It has at most ``FILTER_ROWS`` rows at any size of the input; ids that share a bit are told apart by the join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_ROWS))
+    row, bit = F.shiftright(place, 6).alias("row"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit")
+    bits = (wanted.select(row, bit).groupBy("row")
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("bits")))
+    return (docs.select("doc_id", "text", row, bit).join(F.broadcast(bits), "row")
+            .where(F.getbit("bits", "bit") == 1).select("doc_id", "text")
+            .join(wanted, "doc_id"))   # a semi-join would be moved below the filter
+
+
 def with_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``pairs`` (a, b, ...) with set size and signature of both."""
     def side(name: str) -> DataFrame:
@@ -204,8 +220,8 @@ def linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, p
              # No overlap can suffice if one set is too small beside the other.
              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     likely = promising(sized, percent / 100).checkpoint()
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = full_sets(docs.join(needed, "doc_id", "left_semi"), words).checkpoint()
+    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    sets = full_sets(with_ids(docs, needed), words).checkpoint()
     both = (likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -221,10 +237,11 @@ def rare_registers(sketches: DataFrame, similarity: float) -> DataFrame:
     """
     held = F.least(F.lit(float(REGISTERS)), similarity * F.col("n_shingles"))
     agree = similarity - ERRORS * F.sqrt(similarity * (1 - similarity) / held)
-    tokens = (sketches.select("doc_id", "signature", F.floor((1 - F.greatest(agree, F.lit(0.0))) * REGISTERS + 1).alias("wanted"),
-                              F.explode(F.sequence(F.lit(0), F.lit(REGISTERS - 1))).alias("k"))
-              .select("doc_id", "wanted", F.xxhash64("k", F.substring("signature", 2 * F.col("k") + 1, F.lit(2))).alias("bucket"))
-              .checkpoint())
+    wanted = F.floor((1 - F.greatest(agree, F.lit(0.0))) * REGISTERS + 1).alias("wanted")
+    # Stored before the registers become rows, which take twenty times the space.
+    tokens = (sketches.select("doc_id", "signature", wanted).checkpoint()
+              .select("doc_id", "signature", "wanted", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS - 1))).alias("k"))
+              .select("doc_id", "wanted", F.xxhash64("k", F.substring("signature", 2 * F.col("k") + 1, F.lit(2))).alias("bucket")))
     common = tokens.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Registers that nobody shares come first in the order and need no bucket.
     unshared = REGISTERS - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
