@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from fieldwatch.session import shared_dir
 
-BAND_ROWS = 6
-BANDS = 40           # two documents of similarity 0.8 share no band with probability 5e-6
+BAND_ROWS = 5
+BANDS = 30           # two documents of similarity 0.8 share no band with probability 7e-6
 REGISTERS = BAND_ROWS * BANDS
 MANTISSA_BITS = 10
 CHUNK_BYTES = 1 << 20
