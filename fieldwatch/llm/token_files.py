@@ -9,8 +9,10 @@ document.  Spark's writer commits the files, so lost executors leave no partial
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldwatch.llm.near_duplicates import chunks
+
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 1_048_576
 PLANES = 4
 SEGMENTS = ("part int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
             "block_ids array<int>, planes array<binary>")
 KNOWN_WORDS = 1_000_000   # words remembered by each Python worker
+PUNCTUATION = punctuation.encode()
 
 
 class WordEncoder:
@@ -42,30 +47,30 @@ class WordEncoder:
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not met before; closing punctuation is a token of its own after ASCII letters."""
+        """Encode the words not met before; closing punctuation has tokens of its own after ASCII letters and digits."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
         cut = {}
         for w in new:
-            core = w.rstrip(b".,!?;:")
-            cut[w] = (core, w[len(core):]) if core.isalnum() else (w, b"")
+            core = w.rstrip(PUNCTUATION)
+            cut[w] = (core, w[len(core):]) if core[-1:].isalnum() else (w, b"")
         pieces = list({p for pair in cut.values() for p in pair if p and p not in self.known})
         self.known.update(zip(pieces, self._encode(pieces)))
         self.known[b""] = b""
         for w, (core, rest) in cut.items():
             self.known[w] = self.known[core] + self.known[rest]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        words = [t.encode().split() for t in texts]
-        self.learn(set().union(*words))
-        known = self.known
-        for w in words:
-            yield b"".join(map(known.__getitem__, w))
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """32-bit ids of each text; null counts as empty."""
+        for some in chunks(texts):
+            words = [t.split() for t in some]
+            self.learn(set().union(*words))
+            for w in words:
+                yield b"".join(map(self.known.__getitem__, w))
 
 
 @lru_cache(maxsize=1)
@@ -117,8 +122,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         held = 0
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(),
-                                   encoder.encode([t or "" for t in batch["text"].to_pylist()])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 doc_ids.append(doc_id)
                 texts.append(ids + end)
                 held += len(ids) // PLANES + 1
