@@ -8,11 +8,9 @@ others are compared exactly.
 
 Groups may be of any size.  Documents with equal sets are first reduced to one.  In every band bucket
 all documents are compared with its most central member only, which links nearly all true groups.
-Documents whose buckets still hold several classes are looked up once more by their rarest registers:
-two similar documents must share one of those, whereas a passage that thousands of documents quote fills
-only common ones.  There all pairs of different classes are compared in buckets of up to ``SMALL_BUCKET``
-documents, and all documents with one member in larger ones.  A link can be missed if its
-documents meet in no small bucket; comparing all pairs would grow with the square of a group.
+Where a bucket still holds several classes, every pair of documents from different ones is compared by
+size and signature, and exactly if these do not rule it out.  So a large group costs little, whereas
+documents assembled from common passages are compared with all others that share a band with them.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ MANTISSA_BITS = 10
 CHUNK_BYTES = 1 << 20
 ERRORS = 4.5         # standard errors of the estimate allowed for; passed by chance once in 300,000 pairs
 
-SMALL_BUCKET = 8
+BLOCK = 1024         # documents of a large bucket that are compared in one piece
 FILTER_ROWS = 1 << 18   # rows of 64 bits in the table that finds the texts to compare
 
 _U = np.uint64
@@ -192,34 +190,37 @@ def with_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
-def promising(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs from ``with_sketches`` whose estimated similarity is not clearly below ``similarity``.
+def alike(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which signature pairs may reach ``percent``, and the estimated similarity of all.
 
     Two unequal hashes agree in compressed form with a probability of about 2 ** -MANTISSA_BITS / 3, which the
-    estimate takes off.  A pair is dropped only ``ERRORS`` standard errors below the threshold; small sets fill
-    few registers, so their error counts their shingles.
+    estimate takes off.  A pair is ruled out only ``ERRORS`` standard errors below the threshold; small sets fill
+    few registers, so their error counts their shingles.  No overlap can suffice if one set is too small beside the other.
     """
-    chance = 2.0 ** -MANTISSA_BITS / 3
+    chance, similarity = 2.0 ** -MANTISSA_BITS / 3, percent / 100
+    estimate = (np.count_nonzero(left == right, axis=1) / REGISTERS - chance) / (1 - chance)
+    smaller, larger = np.minimum(n_left, n_right), np.maximum(n_left, n_right)
+    error = np.sqrt(similarity * (1 - similarity) / np.minimum(REGISTERS, smaller))
+    return (100 * smaller >= percent * larger) & (estimate >= similarity - ERRORS * error), estimate
 
+
+def registers_of(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
+    return np.frombuffer(b"".join(batch[column].to_pylist()), "<u2").reshape(-1, REGISTERS)
+
+
+def promising(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs from ``with_sketches`` that neither size nor signature rules out."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, REGISTERS)
-                               for c in ("signature_a", "signature_b"))
-                estimate = ((left == right).mean(1) - chance) / (1 - chance)
-                error = np.sqrt(similarity * (1 - similarity) / np.minimum(REGISTERS, batch["smaller"].to_numpy()))
-                yield batch.select(["a", "b"]).filter(pa.array(estimate >= similarity - ERRORS * error))
-
-    return (pairs.select("a", "b", "signature_a", "signature_b", F.least("n_a", "n_b").alias("smaller"))
-            .mapInArrow(rows, "a bigint, b bigint"))
-
-
-def linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) whose full sets are similar enough."""
-    sized = (with_sketches(pairs, sketches)
-             # No overlap can suffice if one set is too small beside the other.
-             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    likely = promising(sized, percent / 100).checkpoint()
+            fit, _ = alike(registers_of(batch, "signature_a"), registers_of(batch, "signature_b"),
+                           batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(fit))
+
+    return pairs.select("a", "b", "signature_a", "signature_b", "n_a", "n_b").mapInArrow(rows, "a bigint, b bigint")
+
+
+def linked(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the candidate pairs ``likely`` (a, b; stored) whose full sets are similar enough."""
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
     sets = full_sets(with_ids(docs, needed), words).checkpoint()
     both = (likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -229,39 +230,77 @@ def linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, p
     return (both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select("a", "b"))
 
 
-def rare_registers(sketches: DataFrame, similarity: float) -> DataFrame:
-    """The rarest registers of each signature as (doc_id, bucket), enough for similar documents to share one.
+def with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` (doc_id, ...) with the root of their class; a document without links is its own."""
+    return (members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .withColumn("root", F.coalesce("root", "doc_id")))
+
 
-    Signatures that agree in a share s of their registers cannot differ in more than 1 - s of them, so they
-    have a common one among any 1 - s of the registers (and one more), taken in one order for all.
+def closest(tile: pa.Table, percent: int, one_per_class: bool) -> pa.RecordBatch:
+    """Pairs (a, b) of different classes that share a tile and may be similar, with their classes and estimate.
+
+    The rows of a tile follow each other.  Row i meets row i + 1 in all tiles at once, then row i + 2, and so on.
+    """
+    ids, root, n, block = (tile[c].to_numpy() for c in ("doc_id", "root", "n_shingles", "block"))
+    keys = np.stack([tile[c].to_numpy() for c in ("bucket", "low", "high")])
+    registers = registers_of(tile, "signature")
+    first = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0)])
+    end = np.repeat(np.r_[first[1:], len(ids)], np.diff(np.r_[first, len(ids)]))
+    inner = keys[1] == keys[2]   # pairs within one block meet in the tile of that block only
+    here, found, step = np.arange(len(ids)), [], 0
+    while len(here):
+        step += 1
+        here = here[here + step < end[here]]
+        i = here[(root[here] != root[here + step]) & (inner[here] | (block[here] != block[here + step]))]
+        fit, estimate = alike(registers[i], registers[i + step], n[i], n[i + step], percent)
+        found.append((i[fit], i[fit] + step, estimate[fit]))
+    i, j, estimate = (np.concatenate(x) for x in zip(*found))
+    i, j = np.where(root[i] < root[j], i, j), np.where(root[i] < root[j], j, i)
+    if one_per_class:
+        order = np.lexsort((-estimate, root[j], root[i]))
+        i, j, estimate = i[order], j[order], estimate[order]
+        new = np.r_[True, (root[i][1:] != root[i][:-1]) | (root[j][1:] != root[j][:-1])][:len(i)]
+        i, j, estimate = i[new], j[new], estimate[new]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[i], ids[j], root[i], root[j], estimate)],
+                                      ["a", "b", "root_a", "root_b", "estimate"])
+
+
+def across_classes(members: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int, one_per_class: bool) -> DataFrame:
+    """Pairs of different classes within the buckets of ``members`` (doc_id, bucket) that may be similar.
+
+    All such pairs are compared by size and signature.  A large bucket is dealt into blocks of about ``BLOCK``
+    documents, and every two blocks meet in a tile of their own.  ``one_per_class`` gives only the most similar
+    pair of every two classes.
     """
-    held = F.least(F.lit(float(REGISTERS)), similarity * F.col("n_shingles"))
-    agree = similarity - ERRORS * F.sqrt(similarity * (1 - similarity) / held)
-    wanted = F.floor((1 - F.greatest(agree, F.lit(0.0))) * REGISTERS + 1).alias("wanted")
-    # Stored before the registers become rows, which take twenty times the space.
-    tokens = (sketches.select("doc_id", "signature", wanted).checkpoint()
-              .select("doc_id", "signature", "wanted", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS - 1))).alias("k"))
-              .select("doc_id", "wanted", F.xxhash64("k", F.substring("signature", 2 * F.col("k") + 1, F.lit(2))).alias("bucket")))
-    common = tokens.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Registers that nobody shares come first in the order and need no bucket.
-    unshared = REGISTERS - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "bucket"))
-    return (tokens.join(common, "bucket").withColumn("place", place + unshared)
-            .where(F.col("place") <= F.col("wanted")).select("doc_id", "bucket"))
-
-
-def across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of different classes within the buckets of ``members`` (doc_id, bucket)."""
-    classed = (members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-               .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")).checkpoint())
-    mixed = classed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                           F.count(F.lit(1)).alias("n")).where("low != high")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("root", F.xxhash64("bucket", "doc_id"), "doc_id"))
-    pivots = (classed.withColumn("place", place).where(F.col("place") <= SMALL_BUCKET).join(mixed, "bucket")
-              .where((F.col("n") <= SMALL_BUCKET) | (F.col("place") == 1))
-              .select("bucket", F.col("doc_id").alias("pivot"), F.col("root").alias("pivot_root")))
-    return (classed.join(pivots, "bucket").where("root != pivot_root")
-            .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
+    classed = with_roots(members.select("doc_id", "bucket"), roots).checkpoint()
+    mixed = (classed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("n"))
+             .where("least != most").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    tiles = (classed.join(mixed, "bucket").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
+             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "doc_id", "root", "n_shingles", "signature")
+             .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high"))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            last = np.stack([held[c].to_numpy() for c in ("bucket", "low", "high")])
+            whole = np.flatnonzero((last != last[:, -1:]).any(0))   # the last tile may go on in the next batch
+            if len(whole):
+                yield closest(held.slice(0, whole[-1] + 1), percent, one_per_class)
+                held = held.slice(whole[-1] + 1)
+        if held is not None and held.num_rows:
+            yield closest(held, percent, one_per_class)
+
+    pairs = tiles.mapInArrow(rows, "a bigint, b bigint, root_a bigint, root_b bigint, estimate double")
+    if one_per_class:
+        return (pairs.groupBy("root_a", "root_b").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("pair"))
+                .select("pair.*"))
+    return pairs.select("a", "b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -317,18 +356,16 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     pairs = (members.join(central, "bucket").where("doc_id != central")
              .select(F.least("doc_id", "central").alias("a"), F.greatest("doc_id", "central").alias("b"))
              .distinct().checkpoint())
-    links = linked(pairs, same, docs, words, percent).checkpoint()
+    likely = promising(with_sketches(pairs, same), percent).checkpoint()
+    links = linked(likely, docs, words, percent).checkpoint()
     roots = components(links)
-
-    classed = members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id"))
-    mixed = classed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    unsettled = members.join(mixed, "bucket", "left_semi").select("doc_id").distinct()
-    rare = rare_registers(same.join(unsettled, "doc_id", "left_semi"), percent / 100)
-    rest = across_classes(rare, roots).join(pairs, ["a", "b"], "left_anti")
-    more = linked(rest, same, docs, words, percent).checkpoint()
-    if not more.isEmpty():
-        roots = components(links.unionByName(more))
+    # First the most similar pair of every two classes, which joins most of those that belong together, then all pairs left.
+    for one_per_class in (True, False):
+        rest = across_classes(members, roots, same, percent, one_per_class).checkpoint()
+        more = linked(rest, docs, words, percent).checkpoint()
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots = components(links)
     classes = (same.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .select("set_hash", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")).checkpoint())
     return (sketches.join(classes, ["set_hash", "n_shingles"], "left")

@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -125,6 +126,19 @@ def test_near_duplicates_match_comparing_all_pairs(spark, empty, n):
     assert near_duplicates.find_near_duplicates(empty).count() == 0
 
 
+def test_near_copies_assembled_from_common_passages(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    rng = random.Random(8)
+    passages = [" ".join(f"w{rng.randint(0, 9999)}" for _ in range(40)) for _ in range(12)]
+    rows, expected = [], {}
+    for group, chosen in enumerate(rng.sample(list(combinations(passages, 6)), 900)):
+        for copy in range(3):   # similar by 0.98; texts of other groups share at most five passages, less than 0.8
+            rows.append((group + 900 * copy, f"{' '.join(chosen)} v{rng.random()}"))
+            expected[group + 900 * copy] = group
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.find_near_duplicates(docs, 2).collect()} == expected
+
+
 def test_quality_counts(spark, odd, empty):
     texts = dict([(i, t) for i, t, *_ in ODD if t != LONG] + [
         (10, "a b c a b c d"), (11, "x x x x x"), (12, "l1 #\n l1 #\nl1 #\n\n\nq"), (13, "p q r s\tp q r t p q r")])
