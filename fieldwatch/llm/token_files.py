@@ -43,6 +43,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.marks = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
@@ -50,14 +51,19 @@ class WordEncoder:
         return [array("I", e.ids).tobytes() for e in found]
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not met before; closing punctuation has tokens of its own after ASCII letters and digits."""
+        """Encode the words not met before.
+
+        Closing punctuation has tokens of its own after ASCII letters and digits, unless it belongs to a
+        mark such as <|endoftext|>, which is one token.
+        """
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
         cut = {}
         for w in new:
             core = w.rstrip(PUNCTUATION)
-            cut[w] = (core, w[len(core):]) if core[-1:].isalnum() else (w, b"")
+            apart = core[-1:].isalnum() and not any(m in w.lower() for m in self.marks)
+            cut[w] = (core, w[len(core):]) if apart else (w, b"")
         pieces = list({p for pair in cut.values() for p in pair if p and p not in self.known})
         self.known.update(zip(pieces, self._encode(pieces)))
         self.known[b""] = b""

@@ -186,6 +186,14 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd, scratch):
         start += len(ids)
 
 
+def test_marks_inside_words_stay_one_token():
+    path = vocabulary("word_bpe_49k.json")
+    encoder = token_files.WordEncoder(path)
+    texts = ["<|endoftext|>", "see <|startoftext|>, or a<|endoftext|>b.", "<|ENDOFTEXT|> <|endoftext |>", "x|> y."]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packed_blocks_return_unchanged():
     ids = np.arange(150_000, dtype="<u4").tobytes()
     assert token_files.unpack(*token_files.pack(ids)) == ids and token_files.unpack(*token_files.pack(b"")) == b""
