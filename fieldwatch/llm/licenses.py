@@ -6,10 +6,13 @@ value each.  A document retrieves the templates that share a band value with one
 its windows.  A notice counts as found if the document holds most of its five-word shingles; each of those is
 a window that equals one of the template, so both bands collide with certainty and no such notice is missed.
 Windows that share half of their shingles still collide three times in four.
+A notice of fewer than five words is a single window of its own length and must stand in the document as it is.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,11 @@ from fieldwatch.llm.words import let
 
 WINDOW_WORDS = 5
 
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
 # Short notices by SPDX identifier, as they stand in files and pages.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -36,6 +44,23 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("all rights reserved", "All rights reserved"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("Apache-1.0", "Licensed under the Apache License, Version 1.0"),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
+    ("GPL-1.0", "licensed under the GNU General Public License, version 1"),
+    ("MPL-1.0", "subject to the Mozilla Public License Version 1.0"),
+    ("MPL-1.1", "subject to the Mozilla Public License Version 1.1"),
+    *((f"{kind}GPL-{version}", f"licensed under the GNU {name} General Public License, version {version[0]}{minor}")
+      for kind, name, version, minor in (("L", "Lesser", "2.1", ".1"), ("L", "Lesser", "3.0", ""), ("A", "Affero", "3.0", ""))),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}") for kind in CREATIVE_COMMONS
+      for version in CC_VERSIONS if (kind, version) not in (("BY", "4.0"), ("BY-SA", "4.0"), ("BY-NC", "4.0"))),
+    *((f"CC-{kind}-{version}", f"licensed under a Creative Commons {name} {version}") for kind, name in CREATIVE_COMMONS.items()
+      for version in CC_VERSIONS if (kind, version) != ("BY", "4.0")),
+    *((name, f"SPDX-License-Identifier: {name}") for name in (
+        "MIT", "ISC", "Zlib", "Unlicense", "0BSD", "Apache-1.1", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0",
+        "MPL-1.1", "MPL-2.0", "EPL-1.0", "EPL-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0",
+        "AGPL-3.0", "CC0-1.0", *(f"CC-{kind}-{version}" for kind in CREATIVE_COMMONS for version in CC_VERSIONS))),
 )
 
 
@@ -56,33 +81,47 @@ def band_values(words: Column) -> Column:
     return let(shingles, lambda h: F.concat(windows(h, F.least), windows(h, F.greatest)))
 
 
-def five_word_shingles(words: Column) -> Column:
-    """All windows as text."""
+def runs(words: Column, length: Column) -> Column:
+    """All runs of ``length`` words as text."""
+    return let(words, lambda w: F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - length + 1, F.lit(0))),
+        lambda first, i: F.array_join(F.slice(w, i + 1, length), " ")))
+
+
+def short_values(words: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words, by which notices of that length are retrieved."""
     return let(words, lambda w: F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - WINDOW_WORDS + 1, F.lit(0))),
-        lambda first, i: F.array_join(F.slice(w, i + 1, WINDOW_WORDS), " ")))
+        F.slice(w, 1, F.greatest(F.size(w) - length + 1, F.lit(0))),
+        lambda first, i: F.xxhash64(F.lit(length), first, *[F.get(w, i + k) for k in range(1, length)])))
 
 
 def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, containment: float = 0.85) -> DataFrame:
     """Notices found in ``docs`` (doc_id, text): one row per document and notice.
 
     Returns doc_id, license, notice (its place in ``notices``), containment and first_word, the
-    place of its first matching window.  Every notice needs five words or more.  The list is compiled into the scan, so it should hold
+    place of its first matching window.  Every notice needs a word.  The list is compiled into the scan, so it should hold
     hundreds of notices, not millions.  Null and empty texts hold none; other columns are ignored; repeated rows repeat
     their findings; an empty table gives no rows.
     """
-    words = notice_words(F.col("notice_text"))
+    width = F.least(F.size("words"), F.lit(WINDOW_WORDS))
+    short = F.coalesce(*[F.when(F.size("words") == n, short_values(F.col("words"), n)) for n in range(1, WINDOW_WORDS)])
     templates = (docs.sparkSession.createDataFrame([(i, *n) for i, n in enumerate(notices)],
                                                    "notice int, license string, notice_text string")
-                 .select("notice", "license", F.array_distinct(band_values(words)).alias("bands"),
-                         F.array_distinct(five_word_shingles(words)).alias("parts")).collect())
-    known = F.array(*[F.struct(F.lit(t.notice).alias("notice"), F.lit(t.license).alias("license"),
-                               F.lit(t.bands).alias("bands"), F.lit(t.parts).alias("parts")) for t in templates])
-    hits = F.array_intersect(band_values(F.col("words")), F.lit(sorted({b for t in templates for b in t.bands})))
+                 .withColumn("words", notice_words(F.col("notice_text")))
+                 .select("notice", "license", width.alias("width"),
+                         F.array_distinct(F.coalesce(short, band_values(F.col("words")))).alias("bands"),
+                         F.array_distinct(runs(F.col("words"), width)).alias("parts")).collect())
+    # As JSON each list is one constant, which is planned much faster than thousands of them.
+    known = F.from_json(F.lit(json.dumps([t.asDict() for t in templates])),
+                        "array<struct<notice int, license string, width int, bands array<bigint>, parts array<string>>>")
+    lengths = sorted({t.width for t in templates if t.width < WINDOW_WORDS})
+    values = let(F.col("words"), lambda w: F.concat(band_values(w), *[short_values(w, n) for n in lengths]))
+    hits = F.array_intersect(values, F.from_json(F.lit(json.dumps(sorted({b for t in templates for b in t.bands}))), "array<bigint>"))
     candidates = (docs.select("doc_id", notice_words(F.col("text")).alias("words"))
                   .withColumn("hits", hits).where(F.size("hits") > 0)
-                  .select("doc_id", five_word_shingles(F.col("words")).alias("windows"),
-                          F.explode(F.filter(known, lambda t: F.arrays_overlap("hits", t["bands"]))).alias("t")))
+                  # Every hit has a notice.  The outer form keeps Spark from testing that in a filter that looks for hits once a notice.
+                  .select("doc_id", "words", F.explode_outer(F.filter(known, lambda t: F.arrays_overlap("hits", t["bands"]))).alias("t"))
+                  .select("doc_id", "t", runs(F.col("words"), F.col("t.width")).alias("windows")))
     return (candidates.withColumn("shared", F.array_intersect("windows", "t.parts"))
             .withColumn("containment", F.size("shared") / F.size("t.parts"))
             .where(F.col("containment") >= containment)

@@ -269,14 +269,23 @@ def test_license_notices_match_comparing_every_window(spark, odd, empty):
     got = {(r.doc_id, r.notice): r.first_word for r in licenses.scan_licenses(docs).collect()}
     expected = {}
     for i, t in texts.items():
-        def runs(text):
+        def runs(text, length=5):
             w = re.findall(r"[^\W_]+", (text or "").lower())
-            return [tuple(w[k:k + 5]) for k in range(len(w) - 4)]
+            return [tuple(w[k:k + length]) for k in range(len(w) - length + 1)]
         for k, (_, n) in enumerate(licenses.NOTICES):
-            shared = set(runs(t)) & set(runs(n))
-            if len(shared) >= 0.85 * len(set(runs(n))):
-                expected[i, k] = min(runs(t).index(s) for s in shared)
+            length = min(5, len(runs(n, 1)))
+            shared = set(runs(t, length)) & set(runs(n, length))
+            if len(shared) >= 0.85 * len(set(runs(n, length))):
+                expected[i, k] = min(runs(t, length).index(s) for s in shared)
     assert got == expected and len(got) == 3
     assert licenses.scan_licenses(odd).count() == 0 == licenses.scan_licenses(empty).count()
 
 
+def test_short_notices_and_other_versions(spark):
+    texts = {1: "(c) A. Writer. All rights\nreserved.", 2: "# SPDX-License-Identifier: MIT", 3: "Licensed under CC BY-NC 3.0",
+             4: "all rights are reserved", 5: "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License",
+             6: "SPDX-License-Identifier: Apache-2.0", 7: "Licensed under CC BY-NC 4.0."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.license, r.first_word) for r in licenses.scan_licenses(docs).collect()) == [
+        (1, "all rights reserved", 3), (2, "MIT", 0), (3, "CC-BY-NC-3.0", 0), (5, "CC-BY-SA-3.0", 0), (6, "Apache-2.0", 0),
+        (7, "CC-BY-NC-4.0", 0)]
