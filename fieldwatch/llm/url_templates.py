@@ -44,7 +44,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def generalise(rows: DataFrame, level: int, repeats: float, deviation: float) -> DataFrame:
     """Extend ``template`` by the segment at ``level``: its name if it stands out, else a wildcard.
 
-    A node's segments are variable if each occurs less than ``repeats`` times on average.  Otherwise a branch keeps its name if
+    A segment that occurs less than ``repeats`` times is variable, whatever lies beside it.  Any other keeps its name if
     its share of bad pages lies ``deviation`` standard errors from the node's, or if it is the only one.
     """
     segment = F.get("segments", F.lit(level))
@@ -52,13 +52,12 @@ def generalise(rows: DataFrame, level: int, repeats: float, deviation: float) ->
                 .groupBy("host", "template", "segment")
                 .agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("labelled"), F.sum("bad").alias("bad")))
     nodes = (branches.groupBy("host", "template")
-             .agg(F.count(F.lit(1)).alias("width"), F.sum("n").alias("all_n"),
-                  F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")))
+             .agg(F.count(F.lit(1)).alias("width"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")))
     share = F.try_divide("all_bad", "all_labelled")
     error = F.sqrt(share * (1 - share) / F.col("labelled"))
     stands_out = F.abs(F.try_divide("bad", "labelled") - share) > deviation * error
     named = (branches.join(nodes, ["host", "template"])
-             .where((F.col("all_n") >= repeats * F.col("width")) & ((F.col("width") == 1) | stands_out))
+             .where((F.col("n") >= repeats) & ((F.col("width") == 1) | stands_out))
              .select("host", "template", "segment", F.lit(True).alias("named")))
     extended = F.concat("template", F.lit("/"), F.when(F.col("named"), F.col("segment")).otherwise("*"))
     return (rows.withColumn("segment", segment).join(named, ["host", "template", "segment"], "left")

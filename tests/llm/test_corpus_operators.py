@@ -261,6 +261,13 @@ def test_url_parts_rules_and_templates(spark):
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_frequent_section_beside_many_rare_ones(spark):
+    for n_spam in (80, 120):   # below and above half of all pages
+        made = [(i, f"http://h.org/spam/{i}", 1) for i in range(n_spam)] + [(i, f"http://h.org/u{i}/{i}", 0) for i in range(500, 600)]
+        judged = url_templates.judge_urls(spark.createDataFrame(made, "page_id bigint, url string, bad int"), {}).collect()
+        assert {(r.page_id < 500, r.template, r.verdict) for r in judged} == {(True, "/spam/*", "block"), (False, "/*/*", "allow")}
+
+
 def test_license_notices_match_comparing_every_window(spark, odd, empty):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files"
     texts = {1: "x " * 50 + "Released\nunder the MIT license!", 2: "released under the bsd license", 3: notice, 4: None,
