@@ -11,8 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import digest_index, mixing, near_duplicates, pieces, queries, toxicity
-from fieldwatch.llm.words import word_count
+from fieldwatch.llm import digest_index, near_duplicates, pieces, queries, toxicity
 from fieldwatch.session import work_path
 from fieldwatch.sources.tables import load
 
@@ -40,8 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Documents are not cut: the one where a source reaches its target goes in whole if at least half of it is wanted.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("quality"))
-    copies = (mixing.mix_sources(sized)
+    copies = (queries.mix_documents(spark, docs, folder)
               .select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("copies")).where("copies > 0"))
     return (docs.join(copies, "doc_id")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))

@@ -19,17 +19,22 @@ from fieldwatch.session import work_path
 from fieldwatch.sources.tables import load
 
 
-def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a weighted mix of all sources takes of each document.
+def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes of each of ``docs`` (doc_id, source, text).
 
     Documents labelled as good are drawn twice as eagerly as unlabelled ones, bad ones half as eagerly.
     """
     labels = load(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    sized = load(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     quality_weight = F.when(F.col("good") == 1, 2.0).when(F.col("good") == 0, 0.5).otherwise(1.0)
     return mixing.mix_sources(sized.join(labels, "doc_id", "left").withColumn("quality", quality_weight))
 
 
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes of each document."""
+    return mix_documents(spark, load(spark, folder, "documents"), folder)
+
+
 def deduplicate_exact(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one of equal text that stays, from a new digest index."""
     index = work_path(spark, "digest_index", uuid.uuid4().hex)

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldwatch.llm import (digest_index, licenses, mixing, near_duplicates, pieces, quality, shards, token_files,
                             toxicity, url_templates)
 
@@ -78,6 +79,14 @@ def test_better_documents_are_drawn_more_often(spark):
     assert good > 2.5 * bad
 
 
+def test_pipeline_prefers_good_documents(spark, scratch):
+    docs = spark.range(1200).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"), F.lit("a b").alias("text"))
+    docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    mixed = corpus_pipeline.mix(spark, docs, scratch).where("source = '2'")   # the others are full and go in twice
+    drawn = Counter(r.doc_id % 2 for r in mixed.collect())
+    assert drawn[1] > 1.3 * drawn[0]
+
+
 def test_exact_duplicates_across_batches(spark, odd, empty, scratch):
     got = {r.doc_id: r for r in digest_index.deduplicate(odd, f"{scratch}/index", 4).collect()}
     assert {i: r.keep_id for i, r in got.items()} == {1: 2, 2: 2, 3: 4, 4: 4, 5: 5, 6: 6, 7: 7}
