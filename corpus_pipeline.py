@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwatch.llm import digest_index, near_duplicates, pieces, queries, toxicity
+from fieldwatch.llm.words import word_count
 from fieldwatch.session import work_path
 from fieldwatch.sources.tables import load
 
@@ -23,9 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of the documents with equal text."""
+    """Keep one row of the documents with equal text, also if rows repeat an id or have none."""
     judged = digest_index.deduplicate(docs, work_path(spark, "digest_index", uuid.uuid4().hex))
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = judged.where("not kept").select(F.col("doc_id").alias("copy_id"), F.col("digest").alias("copy_digest"))
+    return (docs.withColumn("digest", digest_index.text_digest(F.col("text")))
+            .join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left_anti")
+            .dropDuplicates(["digest"]).select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +44,11 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Documents are not cut: the one where a source reaches its target goes in whole if at least half of it is wanted.
     """
     copies = (queries.mix_documents(spark, docs, folder)
-              .select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("copies")).where("copies > 0"))
-    return (docs.join(copies, "doc_id")
+              .select(F.struct("doc_id", "source", "size").alias("drawn"),
+                      F.round(F.try_divide("taken", "size")).cast("int").alias("copies")).where("copies > 0").distinct())
+    # Rows that share an id, or have none, are told apart by source and size; those equal in all three share their fate.
+    row = F.struct("doc_id", "source", word_count(F.col("text")).cast("bigint").alias("size"))
+    return (docs.withColumn("row", row).join(copies, F.col("row").eqNullSafe(F.col("drawn")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 

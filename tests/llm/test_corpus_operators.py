@@ -87,6 +87,16 @@ def test_pipeline_prefers_good_documents(spark, scratch):
     assert drawn[1] > 1.3 * drawn[0]
 
 
+def test_pipeline_with_repeated_and_missing_ids(spark, scratch):
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
+    rows = [(1, "s", "a b"), (1, "s", "a b"), (1, "s", "c d e"), (2, "s", "c d e"), (None, "s", "f"), (None, "s", "a b")]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id bigint, source string, text string"), scratch)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, "s", "a b"), (2, "s", "c d e"), (None, "s", "f")])
+    again = spark.createDataFrame([(1, "s", "a b"), (1, "s", "c d"), (None, "s", "f g")], kept.schema)
+    mixed = Counter(r.text for r in corpus_pipeline.mix(spark, again, scratch).collect())
+    assert set(mixed) == {"a b", "c d", "f g"} and max(mixed.values()) <= 2   # no text goes in more than twice
+
+
 def test_exact_duplicates_across_batches(spark, odd, empty, scratch):
     got = {r.doc_id: r for r in digest_index.deduplicate(odd, f"{scratch}/index", 4).collect()}
     assert {i: r.keep_id for i, r in got.items()} == {1: 2, 2: 2, 3: 4, 4: 4, 5: 5, 6: 6, 7: 7}
