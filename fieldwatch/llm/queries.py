@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import (digest_index, licenses, mixing, near_duplicates, pieces, quality, shards, token_files,
-                            toxicity, url_templates)
+from fieldwatch.llm import (alignment, digest_index, licenses, mixing, near_duplicates, packing, pieces, quality, resampling,
+                            shards, token_files, toxicity, url_templates)
 from fieldwatch.llm.words import word_count
 from fieldwatch.session import work_path
 from fieldwatch.sources.tables import load
@@ -131,3 +131,21 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents."""
     return licenses.scan_licenses(load(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizer: str = "byte_bpe_50k.json", capacity: int = 2048) -> DataFrame:
+    """Place and checksum of every piece of all documents in packed sequences."""
+    pieces_found = packing.token_pieces(load(spark, folder, "documents"), tokenizer_file(tokenizer), capacity)
+    # The ids themselves need not travel to their sequence here.
+    return packing.place_pieces(pieces_found.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents by how much their words resemble the benchmark's."""
+    drawn = resampling.resample(load(spark, folder, "documents"), load(spark, folder, "benchmark"), n=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def align_tokenizers(spark: SparkSession, folder: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    return alignment.compare_tokenizers(load(spark, folder, "documents"), tokenizer_file(a), tokenizer_file(b))
