@@ -65,22 +65,35 @@ def generalise(rows: DataFrame, level: int, repeats: float, deviation: float) ->
             .drop("segment", "named"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], levels: int = 4, repeats: float = 3.0,
+def path_templates(rows: DataFrame, repeats: float, deviation: float) -> DataFrame:
+    """``rows`` (host, segments, bad, ...) with ``template``, built level by level.
+
+    Where fewer than ``repeats`` pages go on below a node, everything below it is variable.  The last level is reached
+    when that holds for all nodes, however long single paths are.
+    """
+    rows, level = rows.withColumn("template", F.lit("")).checkpoint(), 0
+    while not (rows.where(F.size("segments") > level).groupBy("host", "template").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") >= repeats).isEmpty()):
+        rows, level = generalise(rows, level, repeats, deviation).checkpoint(), level + 1
+    rest = F.greatest(F.size("segments") - level, F.lit(0))
+    return rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), rest)))
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str], repeats: float = 3.0,
                deviation: float = 2.0, strength: float = 5.0, block_above: float = 0.5) -> DataFrame:
     """Host, path, rule, template and verdict for every row of ``pages`` (page_id, url, bad).
 
     ``rules`` maps rules to allow or block and overrules the templates.  ``bad`` is 1 or 0 for labelled pages and null for others;
     without any label every template is allowed.  ``strength`` is how many pages the smoothing counts for.
-    Segments below ``levels`` are all wildcards.  A null url, or one without ://, has an empty host and path; repeated
+    A null url, or one without ://, has an empty host and path; repeated
     rows are judged alike; other columns are ignored; an empty table gives no rows.
     """
     shared_dir(pages.sparkSession)
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = (pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                          F.col("bad").cast("int").alias("bad"))
-            .withColumns({"segments": F.slice(parts, 1, levels), "template": F.lit("")}).checkpoint())
-    for level in range(levels):
-        rows = generalise(rows, level, repeats, deviation).checkpoint()
+            .withColumn("segments", parts))
+    rows = path_templates(rows, repeats, deviation).checkpoint()
     found = rows.groupBy("host", "template").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = found.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     overall = found.agg(F.try_divide(F.sum("bad"), F.sum("n"))).first()[0] or 0.0
