@@ -6,9 +6,9 @@ failed run leaves the previous export readable.  The previous export is moved to
 ``<parent>/_previous/<name>.<run id>`` rather than deleted; remove old copies
 with the storage's own retention rules.  The swap is two renames: in the short
 moment between them the prefix does not exist, so a reader then finds no
-export rather than a partial one, and a run that dies right there leaves the
-previous export under ``_previous/`` and the complete new one under
-``_staging/``.
+export rather than a partial one.  If the second rename fails, the previous
+export is put back; a run that dies right between them leaves it under
+``_previous/`` and the complete new one under ``_staging/``.
 """
 
 from __future__ import annotations
@@ -34,9 +34,16 @@ def export_parquet(df: DataFrame, prefix: str) -> DataFrame:
     parent, name = storage.parent_and_name(prefix)
     staging = f"{parent}/_staging/{name}.{run}"
     df.write.option("compression", "snappy").parquet(staging)
-    if storage.exists(spark, prefix):
-        storage.rename(spark, prefix, f"{parent}/_previous/{name}.{run}")
-    storage.rename(spark, staging, prefix)
+    previous = f"{parent}/_previous/{name}.{run}"
+    replaces = storage.exists(spark, prefix)
+    if replaces:
+        storage.rename(spark, prefix, previous)
+    try:
+        storage.rename(spark, staging, prefix)
+    except Exception:
+        if replaces:
+            storage.rename(spark, previous, prefix)
+        raise
     return spark.read.parquet(prefix)
 
 

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.functions.dates import iso_date
-from fieldwatch.operators import anomalies, consent, households, recovery, runs, status, submissions
+from fieldwatch.operators import (anomalies, consent, households, history_pages, person_ids, recovery, runs, status,
+                                  submissions, visits)
 from fieldwatch.operators.reports import failure_report as _failure_report
 from fieldwatch.sources.tables import load
 
@@ -323,3 +324,19 @@ def consent_verification_lag(spark: SparkSession, folder: str) -> DataFrame:
 def worker_form_mix(spark: SparkSession, folder: str, as_of=submissions.DEFAULT_AS_OF) -> DataFrame:
     """Recent submissions and households per worker and form file, zeros included."""
     return submissions.worker_form_mix(load(spark, folder, "form_rows"), load(spark, folder, "form_files"), as_of)
+
+
+def run_history_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    """Run histories put together from fetched pages, with what is missing of each."""
+    return history_pages.assemble_histories(load(spark, folder, "history_pages"))
+
+
+def extid_typo_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster ids that unknown member ids may be typing errors of."""
+    return person_ids.extid_typo_matches(load(spark, folder, "member_rows"), load(spark, folder, "participants"))
+
+
+def participant_status_at_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """Consent and study status of each listed person as known on the day of the visit."""
+    return visits.participant_status_at_visit(load(spark, folder, "form_rows"), load(spark, folder, "member_rows"),
+                                              load(spark, folder, "icf_snapshots"))
