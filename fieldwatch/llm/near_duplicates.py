@@ -9,7 +9,8 @@ others are compared exactly.
 Groups may be of any size.  Documents with equal sets are first reduced to one.  In every band bucket
 all documents are compared with its most central member only, which links nearly all true groups.
 Where a bucket still holds several classes, every pair of documents from different ones is compared by
-size and signature, and exactly if these do not rule it out.  So a large group costs little, whereas
+size and signature, and exactly if these do not rule it out.  A bitmap of its shingles goes with each
+signature: small sets, whose few registers say little, are told apart by it.  So a large group costs little, whereas
 documents assembled from common passages are compared with all others that share a band with them.
 """
 
@@ -29,6 +30,8 @@ BANDS = 30           # two documents of similarity 0.8 share no band with probab
 REGISTERS = BAND_ROWS * BANDS
 MANTISSA_BITS = 10
 CHUNK_BYTES = 1 << 20
+SHINGLE_BYTES = 1 << 18   # text whose shingles are made at once, at about 100 times its size in memory
+BITMAP_BYTES = 256
 ERRORS = 4.5         # standard errors of the estimate allowed for; passed by chance once in 300,000 pairs
 
 BLOCK = 1024         # documents of a large bucket that are compared in one piece
@@ -116,13 +119,20 @@ def signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return ((zeros << _U(MANTISSA_BITS)) | ((bits >> _U(52 - MANTISSA_BITS)) & _U((1 << MANTISSA_BITS) - 1))).astype("<u2")
 
 
-def chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
+def bitmaps(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``BITMAP_BYTES`` for each set, with the bit of every hash set."""
+    bits = np.zeros((len(counts), 8 * BITMAP_BYTES), bool)
+    bits[np.repeat(np.arange(len(counts)), counts), (mix(values + INVERSE) % _U(8 * BITMAP_BYTES)).astype(np.int64)] = True
+    return np.packbits(bits, axis=1)
+
+
+def chunks(texts: list[str | None], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """The texts in lists of bounded size, so that working memory follows the longest text and not the batch."""
     held, size = [], 0
     for text in texts:
         held.append((text or "").encode())
         size += len(held[-1])
-        if size >= CHUNK_BYTES:
+        if size >= limit:
             yield held
             held, size = [], 0
     if held:
@@ -130,19 +140,19 @@ def chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
 
 
 def sketch(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_hash (equal for equal sets) and the signature as bytes."""
+    """doc_id, n_shingles, set_hash (equal for equal sets) and the signature: registers, then bitmap, as bytes."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks(batch["text"].to_pylist()):
+            for texts in chunks(batch["text"].to_pylist(), SHINGLE_BYTES):
                 values, counts = shingle_sets(texts, words)
                 sums = np.r_[_U(0), np.cumsum(mix(values ^ BASE), dtype=_U)]
                 ends = np.cumsum(counts)
-                registers = signatures(values, counts)
+                signature = np.hstack([signatures(values, counts).view(np.uint8), bitmaps(values, counts)])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(done, len(texts)), pa.array(counts, pa.int64()),
                      pa.array((sums[ends] - sums[ends - counts]).view(np.int64)),
-                     pa.array([r.tobytes() for r in registers], pa.binary())],
+                     pa.array([s.tobytes() for s in signature], pa.binary())],
                     ["doc_id", "n_shingles", "set_hash", "signature"])
                 done += len(texts)
 
@@ -155,7 +165,7 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks(batch["text"].to_pylist()):
+            for texts in chunks(batch["text"].to_pylist(), SHINGLE_BYTES):
                 values, counts = shingle_sets(texts, words)
                 ends = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -198,21 +208,36 @@ def alike(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.n
     few registers, so their error counts their shingles.  No overlap can suffice if one set is too small beside the other.
     """
     chance, similarity = 2.0 ** -MANTISSA_BITS / 3, percent / 100
-    estimate = (np.count_nonzero(left == right, axis=1) / REGISTERS - chance) / (1 - chance)
+    a, b = (side[:, :2 * REGISTERS].view("<u2") for side in (left, right))
+    estimate = (np.count_nonzero(a == b, axis=1) / REGISTERS - chance) / (1 - chance)
     smaller, larger = np.minimum(n_left, n_right), np.maximum(n_left, n_right)
     error = np.sqrt(similarity * (1 - similarity) / np.minimum(REGISTERS, smaller))
-    return (100 * smaller >= percent * larger) & (estimate >= similarity - ERRORS * error), estimate
+    fit = (100 * smaller >= percent * larger) & (estimate >= similarity - ERRORS * error)
+    fit[fit] = may_overlap(left[fit], right[fit], n_left[fit], n_right[fit], percent)
+    return fit, estimate
+
+
+def may_overlap(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, percent: int) -> np.ndarray:
+    """False where the bitmaps prove that two sets are less similar than ``percent``.
+
+    Every bit that only one side has stands for at least one shingle that the other lacks.
+    """
+    a, b = (np.ascontiguousarray(side[:, 2 * REGISTERS:]).view(_U) for side in (left, right))
+    only_left, only_right = (np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a)))
+    shared = np.minimum(n_left - only_left, n_right - only_right)
+    union = np.maximum(n_left + only_right, n_right + only_left)
+    return 100 * shared >= percent * union
 
 
-def registers_of(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
-    return np.frombuffer(b"".join(batch[column].to_pylist()), "<u2").reshape(-1, REGISTERS)
+def signatures_of(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
+    return np.frombuffer(b"".join(batch[column].to_pylist()), np.uint8).reshape(-1, 2 * REGISTERS + BITMAP_BYTES)
 
 
 def promising(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs from ``with_sketches`` that neither size nor signature rules out."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fit, _ = alike(registers_of(batch, "signature_a"), registers_of(batch, "signature_b"),
+            fit, _ = alike(signatures_of(batch, "signature_a"), signatures_of(batch, "signature_b"),
                            batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(fit))
 
@@ -243,7 +268,7 @@ def closest(tile: pa.Table, percent: int, one_per_class: bool) -> pa.RecordBatch
     """
     ids, root, n, block = (tile[c].to_numpy() for c in ("doc_id", "root", "n_shingles", "block"))
     keys = np.stack([tile[c].to_numpy() for c in ("bucket", "low", "high")])
-    registers = registers_of(tile, "signature")
+    signature = signatures_of(tile, "signature")
     first = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0)])
     end = np.repeat(np.r_[first[1:], len(ids)], np.diff(np.r_[first, len(ids)]))
     inner = keys[1] == keys[2]   # pairs within one block meet in the tile of that block only
@@ -252,7 +277,7 @@ def closest(tile: pa.Table, percent: int, one_per_class: bool) -> pa.RecordBatch
         step += 1
         here = here[here + step < end[here]]
         i = here[(root[here] != root[here + step]) & (inner[here] | (block[here] != block[here + step]))]
-        fit, estimate = alike(registers[i], registers[i + step], n[i], n[i + step], percent)
+        fit, estimate = alike(signature[i], signature[i + step], n[i], n[i + step], percent)
         found.append((i[fit], i[fit] + step, estimate[fit]))
     i, j, estimate = (np.concatenate(x) for x in zip(*found))
     i, j = np.where(root[i] < root[j], i, j), np.where(root[i] < root[j], j, i)

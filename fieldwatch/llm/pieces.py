@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 SPACE = "▁"
 # A run of marked spaces with the word after it, a bare word, or a line break.  No piece crosses these.
 PARTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
-KNOWN_PARTS = 700_000   # remembered by each Python worker
-KNOWN_PAIRS = 300_000
+KNOWN_PARTS = 250_000   # remembered by each Python worker, at about 200 bytes each
+KNOWN_PAIRS = 200_000
 
 
 class PieceMachine:

@@ -1,4 +1,7 @@
-"""The path tree of the URL filter against plain Python, and reopened digest indexes.  All urls and texts are made up."""
+"""The path tree of the URL filter against plain Python, reopened digest indexes, and bitmaps of shingles.
+
+All urls and texts are made up.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,9 @@ import math
 import random
 from collections import defaultdict
 
-from fieldwatch.llm import digest_index, url_templates
+import numpy as np
+
+from fieldwatch.llm import digest_index, near_duplicates, url_templates
 
 PAGES = "page_id bigint, url string, bad int"
 
@@ -63,3 +68,18 @@ def test_reopened_index_knows_its_texts_under_other_settings(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert len(spark.catalog.listTables()) == tables
+
+
+def test_bitmaps_rule_out_no_similar_sets():
+    rng = np.random.default_rng(2)
+    for size in (3, 40, 150, 700, 5000):
+        first = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for kept in range(size // 2, size + 1, max(1, size // 40)):
+            second = np.r_[first[:kept], rng.integers(0, 1 << 63, rng.integers(0, size - kept + 1), dtype=np.uint64)]
+            counts = np.array([len(first), len(second)])
+            values = np.r_[first, second]
+            signature = np.hstack([near_duplicates.signatures(values, counts).view(np.uint8), near_duplicates.bitmaps(values, counts)])
+            may = near_duplicates.may_overlap(signature[:1], signature[1:], counts[:1], counts[1:], 80)[0]
+            similarity = kept / (size + len(second) - kept)
+            assert may or similarity < 0.8
+            assert not may or similarity > 0.7 or size > 500   # and it tells small sets apart
