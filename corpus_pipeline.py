@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwatch.llm import digest_index, near_duplicates, pieces, queries, toxicity
-from fieldwatch.llm.words import word_count
+from fieldwatch.llm.words import unused, word_count
 from fieldwatch.session import work_path
 from fieldwatch.sources.tables import load
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
-    scored = toxicity.score_documents(docs, queries.toxicity_model(spark, docs, folder))
-    return scored.where("score < 0.5").select(docs.columns)
+    [score] = unused(docs.columns, "score")
+    scored = toxicity.score_documents(docs, queries.toxicity_model(spark, docs, folder), score)
+    return scored.where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of the documents with equal text, also if rows repeat an id or have none."""
     judged = digest_index.deduplicate(docs, work_path(spark, "digest_index", uuid.uuid4().hex))
+    [digest] = unused(docs.columns, "digest")
     copies = judged.where("not kept").select(F.col("doc_id").alias("copy_id"), F.col("digest").alias("copy_digest"))
-    return (docs.withColumn("digest", digest_index.text_digest(F.col("text")))
-            .join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left_anti")
-            .dropDuplicates(["digest"]).select(docs.columns))
+    copies = copies.toDF(*unused([*docs.columns, digest], "copy_id", "copy_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col(copies.columns[0])) & (F.col(digest) == F.col(copies.columns[1]))
+    return (docs.withColumn(digest, digest_index.text_digest(F.col("text"))).join(copies, same, "left_anti")
+            .dropDuplicates([digest]).select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +46,14 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Documents are not cut: the one where a source reaches its target goes in whole if at least half of it is wanted.
     """
+    row, drawn, times, copy = unused(docs.columns, "row", "drawn", "times", "copy")
     copies = (queries.mix_documents(spark, docs, folder)
-              .select(F.struct("doc_id", "source", "size").alias("drawn"),
-                      F.round(F.try_divide("taken", "size")).cast("int").alias("copies")).where("copies > 0").distinct())
+              .select(F.struct("doc_id", "source", "size").alias(drawn),
+                      F.round(F.try_divide("taken", "size")).cast("int").alias(times)).where(F.col(times) > 0).distinct())
     # Rows that share an id, or have none, are told apart by source and size; those equal in all three share their fate.
-    row = F.struct("doc_id", "source", word_count(F.col("text")).cast("bigint").alias("size"))
-    return (docs.withColumn("row", row).join(copies, F.col("row").eqNullSafe(F.col("drawn")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    own = F.struct("doc_id", "source", word_count(F.col("text")).cast("bigint").alias("size"))
+    return (docs.withColumn(row, own).join(copies, F.col(row).eqNullSafe(F.col(drawn)))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

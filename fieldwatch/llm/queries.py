@@ -92,7 +92,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
     """Fit the grammar on the labelled documents that are not held out."""
     labels = load(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(docs, labels)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

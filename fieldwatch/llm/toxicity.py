@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwatch.session import shared_dir
+
 TARGETS = frozenset("""you your yours yourself he she him her they them their
     du dich dir dein deine ihr euch sie tu toi te ton ta vous votre vos tú ti tus usted ustedes""".split())
 THREATS = frozenset("""kill hurt beat destroy shoot stab töten schlagen vernichten
@@ -127,19 +129,22 @@ def insult_stems(sample: DataFrame, min_length: int = 3, max_length: int = 12, e
     return sorted(stems)
 
 
-def fit(labelled: DataFrame, toxic_docs: int = 1500, clean_docs: int = 4500, rounds: int = 12) -> Model:
-    """Learn stems and weights from ``labelled`` (doc_id, text, toxic).
+def fit(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1500, clean_docs: int = 4500, rounds: int = 12) -> Model:
+    """Learn stems and weights from those of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) knows.
 
     At most ``toxic_docs`` and ``clean_docs`` documents are used, chosen by the hash of their ids, so the
     sample is bounded and the same in every run.  Rows without a label or text are left out.  Without examples of both
     classes the model has no stems, and only threats count.
     """
-    known = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    order = F.xxhash64("doc_id")
-    picked = [known.where(F.col("toxic") == label).select("doc_id", order.alias("o")).orderBy("o", "doc_id").limit(n)
-              for label, n in ((1, toxic_docs), (0, clean_docs))]
-    sample = (known.join(F.broadcast(picked[0].unionByName(picked[1]).select("doc_id").distinct()), "doc_id")
-              .select("text", F.col("toxic").cast("int").alias("toxic")))
+    shared_dir(docs.sparkSession)
+    # The sample is chosen by ids alone; only its own texts are moved.
+    known = (docs.where(F.col("text").isNotNull()).select("doc_id")
+             .join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+             .select("doc_id", "toxic", F.xxhash64("doc_id").alias("o")))
+    picked = [known.where(F.col("toxic") == label).orderBy("o", "doc_id").limit(n) for label, n in ((1, toxic_docs), (0, clean_docs))]
+    chosen = picked[0].unionByName(picked[1]).select("doc_id", "toxic").distinct()
+    sample = (docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .select("text", "toxic").checkpoint())
     stems = tuple(insult_stems(sample))
     hits = hit_pattern(stems)
 
@@ -164,10 +169,10 @@ def fit(labelled: DataFrame, toxic_docs: int = 1500, clean_docs: int = 4500, rou
     return Model(stems, tuple(weights.tolist()), float(base))
 
 
-def score_documents(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1 from the text alone.
+def score_documents(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 from the text alone in ``column``.
 
-    A null or empty text scores the base value.  An existing column score is replaced, every other one stays;
+    A null or empty text scores the base value.  An existing column of that name is replaced, every other one stays;
     repeated rows get equal scores, and an empty table stays empty.
     """
     hits = hit_pattern(model.stems)
@@ -176,4 +181,4 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(score_texts(texts, model, hits))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))

@@ -97,6 +97,22 @@ def test_pipeline_with_repeated_and_missing_ids(spark, scratch):
     assert set(mixed) == {"a b", "c d", "f g"} and max(mixed.values()) <= 2   # no text goes in more than twice
 
 
+def test_pipeline_keeps_columns_whatever_their_names(spark, scratch):
+    spark.createDataFrame([(9, 1, 1)], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    names = ["doc_id", "source", "text", "row", "digest", "score", "copies", "copy", "drawn", "size"]
+    rows = [(i, "s", f"text number {i} of some", *[f"{n}{i}" for n in names[3:]]) for i in range(20)]
+    rows += [(90, "s", None, *["x"] * 7), (91, "s", "", *["y"] * 7), (92, "s", "text number 3 of some", *["z"] * 7)]
+    docs = spark.createDataFrame(rows, ", ".join(f"{n} {'bigint' if n == 'doc_id' else 'string'}" for n in names))
+    for stage, kept in ((corpus_pipeline.drop_toxic, set(rows)), (corpus_pipeline.drop_near_copies, set(rows) - {rows[-1]})):
+        assert {tuple(r) for r in stage(spark, docs, scratch).collect()} == kept
+    once = {tuple(r) for r in corpus_pipeline.drop_copies(spark, docs, scratch).collect()}
+    assert len(once) == 21 and once < set(rows)   # null counts as empty, so one of those two goes as well
+    mixed = corpus_pipeline.mix(spark, docs, scratch)
+    assert mixed.columns == names and {tuple(r) for r in mixed.collect()} <= set(rows)
+    encoded = corpus_pipeline.encode(spark, docs, scratch)
+    assert encoded.count() == len(rows) and encoded.where("size(ids) = 0").count() == 2
+
+
 def test_exact_duplicates_across_batches(spark, odd, empty, scratch):
     got = {r.doc_id: r for r in digest_index.deduplicate(odd, f"{scratch}/index", 4).collect()}
     assert {i: r.keep_id for i, r in got.items()} == {1: 2, 2: 2, 3: 4, 4: 4, 5: 5, 6: 6, 7: 7}
@@ -245,12 +261,12 @@ def test_toxicity_on_documents_not_learned_from(spark, odd, empty):
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    model = toxicity.fit(docs.where("doc_id < 400"))
+    model = toxicity.fit(docs, docs.where("doc_id < 400").select("doc_id", "toxic"))
     assert "grumble" in model.stems
     scored = toxicity.score_documents(docs.where("doc_id >= 400"), model).collect()
     assert all((r.score >= 0.5) == bool(r.toxic) for r in scored)
     assert all(r.score < 0.5 for r in toxicity.score_documents(odd, model).collect())
-    assert toxicity.fit(empty.withColumn("toxic", F.lit(1))).stems == ()
+    assert toxicity.fit(empty, docs).stems == ()
     assert toxicity.score_documents(empty, model).count() == 0
 
 
