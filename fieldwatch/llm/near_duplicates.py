@@ -34,6 +34,7 @@ SHINGLE_BYTES = 1 << 18   # text whose shingles are made at once, at about 100 t
 BITMAP_BYTES = 256
 ERRORS = 4.5         # standard errors of the estimate allowed for; passed by chance once in 300,000 pairs
 
+FIRST_PAIRS = 64     # pairs of two classes in one piece that are compared before the classes are joined
 BLOCK = 1024         # documents of a large bucket that are compared in one piece
 FILTER_ROWS = 1 << 18   # rows of 64 bits in the table that finds the texts to compare
 
@@ -261,8 +262,10 @@ def with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
             .withColumn("root", F.coalesce("root", "doc_id")))
 
 
-def closest(tile: pa.Table, percent: int, one_per_class: bool) -> pa.RecordBatch:
-    """Pairs (a, b) of different classes that share a tile and may be similar, with their classes and estimate.
+def closest(tile: pa.Table, percent: int, most: int | None) -> pa.RecordBatch:
+    """Pairs (a, b) of different classes that share a tile and may be similar, with their classes.
+
+    Of two classes only the ``most`` similar pairs are given, and ``cut`` tells whether there are others.
 
     The rows of a tile follow each other.  Row i meets row i + 1 in all tiles at once, then row i + 2, and so on.
     """
@@ -281,21 +284,24 @@ def closest(tile: pa.Table, percent: int, one_per_class: bool) -> pa.RecordBatch
         found.append((i[fit], i[fit] + step, estimate[fit]))
     i, j, estimate = (np.concatenate(x) for x in zip(*found))
     i, j = np.where(root[i] < root[j], i, j), np.where(root[i] < root[j], j, i)
-    if one_per_class:
+    cut = np.zeros(len(i), bool)
+    if most and len(i):
         order = np.lexsort((-estimate, root[j], root[i]))
-        i, j, estimate = i[order], j[order], estimate[order]
-        new = np.r_[True, (root[i][1:] != root[i][:-1]) | (root[j][1:] != root[j][:-1])][:len(i)]
-        i, j, estimate = i[new], j[new], estimate[new]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[i], ids[j], root[i], root[j], estimate)],
-                                      ["a", "b", "root_a", "root_b", "estimate"])
+        i, j = i[order], j[order]
+        first = np.flatnonzero(np.r_[True, (root[i][1:] != root[i][:-1]) | (root[j][1:] != root[j][:-1])])
+        size = np.diff(np.r_[first, len(i)])
+        kept = np.arange(len(i)) - np.repeat(first, size) < most
+        i, j, cut = i[kept], j[kept], np.repeat(size > most, size)[kept]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[i], ids[j], root[i], root[j], cut)],
+                                      ["a", "b", "root_a", "root_b", "cut"])
 
 
-def across_classes(members: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int, one_per_class: bool) -> DataFrame:
+def across_classes(members: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int, most: int | None) -> DataFrame:
     """Pairs of different classes within the buckets of ``members`` (doc_id, bucket) that may be similar.
 
     All such pairs are compared by size and signature.  A large bucket is dealt into blocks of about ``BLOCK``
-    documents, and every two blocks meet in a tile of their own.  ``one_per_class`` gives only the most similar
-    pair of every two classes.
+    documents, and every two blocks meet in a tile of their own.  With ``most``, each
+    tile gives that many pairs of every two classes, and ``cut`` tells whether there are others.
     """
     classed = with_roots(members.select("doc_id", "bucket"), roots).checkpoint()
     mixed = (classed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("n"))
@@ -316,16 +322,13 @@ def across_classes(members: DataFrame, roots: DataFrame, sketches: DataFrame, pe
             last = np.stack([held[c].to_numpy() for c in ("bucket", "low", "high")])
             whole = np.flatnonzero((last != last[:, -1:]).any(0))   # the last tile may go on in the next batch
             if len(whole):
-                yield closest(held.slice(0, whole[-1] + 1), percent, one_per_class)
+                yield closest(held.slice(0, whole[-1] + 1), percent, most)
                 held = held.slice(whole[-1] + 1)
         if held is not None and held.num_rows:
-            yield closest(held, percent, one_per_class)
+            yield closest(held, percent, most)
 
-    pairs = tiles.mapInArrow(rows, "a bigint, b bigint, root_a bigint, root_b bigint, estimate double")
-    if one_per_class:
-        return (pairs.groupBy("root_a", "root_b").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("pair"))
-                .select("pair.*"))
-    return pairs.select("a", "b").distinct()
+    return (tiles.mapInArrow(rows, "a bigint, b bigint, root_a bigint, root_b bigint, cut boolean")
+            .groupBy("a", "b", "root_a", "root_b").agg(F.max("cut").alias("cut")))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -384,13 +387,19 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     likely = promising(with_sketches(pairs, same), percent).checkpoint()
     links = linked(likely, docs, words, percent).checkpoint()
     roots = components(links)
-    # First the most similar pair of every two classes, which joins most of those that belong together, then all pairs left.
-    for one_per_class in (True, False):
-        rest = across_classes(members, roots, same, percent, one_per_class).checkpoint()
-        more = linked(rest, docs, words, percent).checkpoint()
+    # First the most similar pairs of every two classes, which joins most of those that belong together.
+    best = across_classes(members, roots, same, percent, FIRST_PAIRS).checkpoint()
+    more = linked(best.select("a", "b"), docs, words, percent).checkpoint()
+    unsettled = best.where("cut").select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct().checkpoint()
+    before = roots
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        roots = components(links)
+    if not unsettled.isEmpty():   # then all pairs of classes that have further ones
+        left = with_roots(members.select("doc_id", "bucket"), before).join(unsettled, "root", "left_semi")
+        more = linked(across_classes(left, roots, same, percent, None).select("a", "b").checkpoint(), docs, words, percent).checkpoint()
         if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = components(links)
+            roots = components(links.unionByName(more))
     classes = (same.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .select("set_hash", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")).checkpoint())
     return (sketches.join(classes, ["set_hash", "n_shingles"], "left")
