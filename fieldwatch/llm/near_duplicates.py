@@ -34,8 +34,8 @@ SHINGLE_BYTES = 1 << 18   # text whose shingles are made at once, at about 100 t
 BITMAP_BYTES = 256
 ERRORS = 4.5         # standard errors of the estimate allowed for; passed by chance once in 300,000 pairs
 
-FIRST_PAIRS = 64     # pairs of two classes in one piece that are compared before the classes are joined
 BLOCK = 1024         # documents of a large bucket that are compared in one piece
+FIRST_PAIRS = 1024   # pairs of two classes in one piece that are compared before the classes are joined
 FILTER_ROWS = 1 << 18   # rows of 64 bits in the table that finds the texts to compare
 
 _U = np.uint64
