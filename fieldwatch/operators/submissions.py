@@ -156,15 +156,19 @@ def top_workers_p7d(rows: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFr
 def form_field_profile(rows: DataFrame) -> DataFrame:
     """Per file and top-level answer field: rows having it and rows where it is not JSON null.
 
-    Text that is not a JSON object parses to null and contributes nothing.
+    Text that is not exactly one JSON object contributes nothing.
     """
-    whole = F.when(F.rtrim("fields_json").endswith("}"), F.col("fields_json"))
-    answers = rows.select("path", F.map_entries(F.from_json(whole, "map<string,string>")).alias("answers"))
+    # As an element of a list, an object cannot be followed by anything unnoticed.
+    found = F.from_json(F.concat(F.lit("["), "fields_json", F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    answers = rows.select("path", found.alias("found")).where(F.size("found") == 1).select(
+        "path", F.map_entries(F.col("found")[0]).alias("answers"))
     # A name given twice in one object is one field, filled if either value is.
-    fields = answers.select("path", F.explode(F.array_distinct("answers.key")).alias("field"), "answers")
-    filled = F.exists("answers", lambda a: (a["key"] == F.col("field")) & a["value"].isNotNull())
-    return (fields.groupBy("path", "field")
-            .agg(F.count(F.lit(1)).alias("rows_present"), F.count_if(filled).alias("rows_filled")))
+    names = F.array_distinct("answers.key")
+    filled = F.array_distinct(F.transform(F.filter("answers", lambda a: a["value"].isNotNull()), lambda a: a["key"]))
+    fields = F.concat(F.transform(filled, lambda k: F.struct(k.alias("field"), F.lit(True).alias("filled"))),
+                      F.transform(F.array_except(names, filled), lambda k: F.struct(k.alias("field"), F.lit(False).alias("filled"))))
+    return (answers.select("path", F.inline(fields)).groupBy("path", "field")
+            .agg(F.count(F.lit(1)).alias("rows_present"), F.count_if("filled").alias("rows_filled")))
 
 
 def submission_delay_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -71,3 +71,11 @@ def test_default_outputs_lie_in_the_named_folder(spark, scratch):
         assert work_path(spark, "outbox") == f"{scratch}/fieldwatch/outbox"
     finally:
         spark.conf.unset("fieldwatch.work.dir")
+
+
+def test_field_profile_takes_exactly_one_json_object(spark):
+    # Deliberately odd or broken answer texts, made up for the test.
+    texts = ['{"a": 1}', ' {"a": null}\n', '\t{"a": {"b": [1, 2]}}\t', '{"a": 1}}', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '[{"a": 1}]',
+             "{'a': 1}", '{"a": 1', '"a"', "7", "null", "", None, "{}", '{"c": "}", "a": "x"}', '{"a": 1} x']
+    rows = spark.createDataFrame([("p", t) for t in texts], "path string, fields_json string")
+    assert {tuple(r) for r in submissions.form_field_profile(rows).collect()} == {("p", "a", 4, 3), ("p", "c", 1, 1)}
