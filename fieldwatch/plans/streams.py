@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.sources.tables import load
-from fieldwatch.streaming import form_feed, status_feed
+from fieldwatch.streaming import form_feed, status_feed, submission_counts
 
 FEED_FILE = "status_changes.parquet"
 
@@ -39,3 +39,8 @@ def failure_alert_stream(spark: SparkSession, folder: str, **options) -> DataFra
 def clean_form_refresh_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Latest version of every submission, kept current by a checkpointed stream."""
     return form_feed.clean_form_refresh_stream(spark, folder, "form_rows.parquet", **options)
+
+
+def submission_counts_refresh(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Submissions per form file and visit date, kept current by a checkpointed stream."""
+    return submission_counts.submission_counts_refresh(spark, folder, "form_rows.parquet", **options)
