@@ -34,7 +34,7 @@ def count_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     before = state.get if state.exists else None
     best = before
     for batch in batches:
-        for version in batch[[*VERSION_ORDER, "visit_day"]].itertuples(index=False, name=None):
+        for version in zip(*[batch[c].array for c in (*VERSION_ORDER, "visit_day")]):   # groups are small: no frame is built
             if best is None or _rank(version) > _rank(best):
                 best = version
     if best == before:
@@ -43,7 +43,7 @@ def count_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     place, (was, now) = VERSION_ORDER.index("path"), (before, best)
     moved = [(v[place], v[-1], n) for v, n in ((was, -1), (now, 1)) if v is not None]
     if len(moved) == 1 or moved[0][:2] != moved[1][:2]:
-        yield pd.DataFrame(moved, columns=[*_PLACE, "change"])
+        yield pd.DataFrame(dict(zip([*_PLACE, "change"], map(list, zip(*moved)))))
 
 
 def start_submission_counts(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
