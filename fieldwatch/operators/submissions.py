@@ -153,14 +153,18 @@ def top_workers_p7d(rows: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFr
             .where(F.col("rank") <= k).select("rank", "wid", "submissions"))
 
 
+def json_objects(text: Column | str) -> Column:
+    """The JSON objects in a text as maps: one element if the text is exactly one object."""
+    # As an element of a list, an object cannot be followed by anything unnoticed.
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+
+
 def form_field_profile(rows: DataFrame) -> DataFrame:
     """Per file and top-level answer field: rows having it and rows where it is not JSON null.
 
     Text that is not exactly one JSON object contributes nothing.
     """
-    # As an element of a list, an object cannot be followed by anything unnoticed.
-    found = F.from_json(F.concat(F.lit("["), "fields_json", F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    answers = rows.select("path", found.alias("found")).where(F.size("found") == 1).select(
+    answers = rows.select("path", json_objects("fields_json").alias("found")).where(F.size("found") == 1).select(
         "path", F.map_entries(F.col("found")[0]).alias("answers"))
     # A name given twice in one object is one field, filled if either value is.
     names = F.array_distinct("answers.key")

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from fieldwatch.operators import consent, snapshots
+from fieldwatch.operators import anomaly_periods, consent, snapshots, three_way_merge
 from fieldwatch.session import work_path
 from fieldwatch.sources import storage
 from fieldwatch.sources.tables import MONITORING_TABLES, load, register_views
@@ -132,3 +132,18 @@ def metadata_build(spark: SparkSession, folder: str, prefix: str | None = None)
 
     built = participant_metadata(*[load(spark, folder, t) for t in ("participants", "member_rows", "form_rows")])
     return export_parquet(built, prefix or work_path(spark, "metadata"))
+
+
+def recovery_three_way_merge(spark: SparkSession, folder: str, output: str | None = None,
+                             backup_at: str = three_way_merge.DEFAULT_BACKUP_AT) -> DataFrame:
+    """Merge the edits of the old and the replacement server since the backup, and write the merged table."""
+    merged = three_way_merge.three_way_merge(load(spark, folder, "form_rows"), load(spark, folder, "restored_rows"), backup_at)
+    return export_parquet(merged, output or work_path(spark, "exports", "merged_submissions"))
+
+
+def anomaly_counts_any_period(spark: SparkSession, folder: str, summaries: str | None = None,
+                              periods=anomaly_periods.DEFAULT_PERIODS) -> DataFrame:
+    """Store the daily summaries of both ledgers, and count anomalies per period and form from them."""
+    daily = anomaly_periods.daily_summaries(load(spark, folder, "anomaly_detections"), load(spark, folder, "anomaly_resolutions"))
+    stored = export_parquet(daily, summaries or work_path(spark, "exports", "anomaly_days"))
+    return anomaly_periods.counts_in_periods(stored, periods)

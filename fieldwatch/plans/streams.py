@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.sources.tables import load
-from fieldwatch.streaming import form_feed, status_feed, submission_counts
+from fieldwatch.streaming import failure_bursts, form_feed, status_feed, submission_counts
 
 FEED_FILE = "status_changes.parquet"
 
@@ -44,3 +44,8 @@ def clean_form_refresh_stream(spark: SparkSession, folder: str, **options) -> Da
 def submission_counts_refresh(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Submissions per form file and visit date, kept current by a checkpointed stream."""
     return submission_counts.submission_counts_refresh(spark, folder, "form_rows.parquet", **options)
+
+
+def failure_bursts_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Outages of watched workflows: failures that follow each other closely, from a checkpointed stream."""
+    return failure_bursts.failure_bursts_stream(spark, folder, FEED_FILE, **options)

@@ -20,6 +20,8 @@ WRITE_OPTIONS = {
     "status_event_dedup_stream": lambda d: {"table": f"{d}/out", "checkpoint": f"{d}/ckpt"},
     "run_status_latest_stream": lambda d: {"table": f"{d}/out", "checkpoint": f"{d}/ckpt"},
     "run_status_hourly_stream": lambda d: {"table": f"{d}/out", "checkpoint": f"{d}/ckpt"},
+    "anomaly_counts_any_period": lambda d: {"summaries": f"{d}/days"},
+    "failure_bursts_stream": lambda d: {"table": f"{d}/out", "checkpoint": f"{d}/ckpt"},
     "submission_counts_refresh": lambda d: {"table": f"{d}/out", "checkpoint": f"{d}/ckpt"},
 }
 
