@@ -45,7 +45,7 @@ def report_payload(image_url: str | None = None, link: str = RUN_LINK) -> Column
     end_time and steps."""
     image = (F.struct(F.lit("image").alias("type"), F.lit(image_url).alias("image_url"),
                       F.lit("Workflow status").alias("alt_text")) if image_url else None)
-    title = F.concat(F.lit("*"), F.col("pipeline"), F.lit(" Failure Report*\n\n*Execution Arn:* "),
+    title = F.concat(F.lit("*"), F.col("pipeline"), F.lit(" Failure Report*\nRun: "),
                      F.col("execution_arn"))
     url = F.replace(F.replace(F.lit(link), F.lit("{region}"), F.coalesce("region", F.lit(""))),
                     F.lit("{arn}"), F.col("execution_arn"))

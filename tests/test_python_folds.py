@@ -167,7 +167,7 @@ def test_failure_report_payload_matches_python(spark, data_dir):
                 steps.append((state, "Succeeded" if e.type == "TaskSucceeded" else "Failed"))
         pipeline = arn.split(":")[-2]
         url = RUN_LINK.replace("{region}", region).replace("{arn}", arn)
-        blocks = [section(f"*{pipeline} Failure Report*\n\n*Execution Arn:* {arn}"),
+        blocks = [section(f"*{pipeline} Failure Report*\nRun: {arn}"),
                   section(f"*Start time:* {text(start)}"), section(f"*End time:* {text(end)}"), {"type": "divider"}]
         for step, status_text in steps:
             mark = " :white_check_mark:" if status_text == "Succeeded" else " :x:"

@@ -77,7 +77,7 @@ def test_alert_stream_one_message_per_failed_run(spark, data_dir, scratch, feed)
     assert got == expected
     for payload in got.values():
         blocks = json.loads(payload)["blocks"]
-        assert blocks[0]["text"]["text"].endswith("Failure Report*\n\n*Execution Arn:* " +
+        assert blocks[0]["text"]["text"].endswith("Failure Report*\nRun: " +
                                                   blocks[-1]["elements"][0]["value"])
         assert [b["type"] for b in blocks].count("divider") == 2
 
