@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.sources.tables import load
+from fieldwatch.sources.storage import is_folder
+from fieldwatch.sources.tables import load, table_path
 from fieldwatch.streaming import failure_bursts, form_feed, status_feed, submission_counts
 
 FEED_FILE = "status_changes.parquet"
 
 
+def feed_place(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Folder that a stream watches for a table, and the name of the files it takes there (None: all).
+
+    A table of several files is a folder of its own; one in a single file is picked from those beside it.
+    """
+    path = table_path(folder, table)
+    return (path, None) if is_folder(spark, path) else (folder, f"{table}.parquet")
+
+
 def failed_status_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Failure events of watched workflows, passed through a checkpointed stream."""
     return status_feed.failed_status_stream(spark, folder, FEED_FILE, **options)
@@ -38,7 +48,7 @@ def failure_alert_stream(spark: SparkSession, folder: str, **options) -> DataFra
 
 def clean_form_refresh_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Latest version of every submission, kept current by a checkpointed stream."""
-    return form_feed.clean_form_refresh_stream(spark, folder, "form_rows.parquet", **options)
+    return form_feed.clean_form_refresh_stream(spark, *feed_place(spark, folder, "form_rows"), **options)
 
 
 def submission_counts_refresh(spark: SparkSession, folder: str, **options) -> DataFrame:
