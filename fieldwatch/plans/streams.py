@@ -8,7 +8,8 @@ from fieldwatch.sources.storage import is_folder
 from fieldwatch.sources.tables import load, table_path
 from fieldwatch.streaming import failure_bursts, form_feed, status_feed, submission_counts
 
-FEED_FILE = "status_changes.parquet"
+FEED = "status_changes"
+FEED_FILE = f"{FEED}.parquet"
 
 
 def feed_place(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
@@ -22,7 +23,7 @@ def feed_place(spark: SparkSession, folder: str, table: str) -> tuple[str, str |
 
 def failed_status_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Failure events of watched workflows, passed through a checkpointed stream."""
-    return status_feed.failed_status_stream(spark, folder, FEED_FILE, **options)
+    return status_feed.failed_status_stream(spark, *feed_place(spark, folder, FEED), **options)
 
 
 def status_event_dedup_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
