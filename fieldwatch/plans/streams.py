@@ -43,7 +43,8 @@ def run_status_hourly_stream(spark: SparkSession, folder: str, **options) -> Dat
 
 def failure_alert_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Failure-report messages for failed watched runs, queued once each."""
-    return status_feed.failure_alert_stream(spark, folder, lambda: load(spark, folder, "run_histories"), FEED_FILE,
+    source, file_glob = feed_place(spark, folder, FEED)
+    return status_feed.failure_alert_stream(spark, source, lambda: load(spark, folder, "run_histories"), file_glob,
                                             **options)
 
 

@@ -32,6 +32,7 @@ def tables() -> dict[str, pa.Table]:
 @pytest.mark.parametrize("job", [
     "clean_form_refresh_stream",
     "failed_status_stream",
+    "failure_alert_stream",
 ])
 def test_table_of_several_files(spark, scratch, tmp_path, job):
     for name, rows in tables().items():
