@@ -60,4 +60,4 @@ def submission_counts_refresh(spark: SparkSession, folder: str, **options) -> Da
 
 def failure_bursts_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Outages of watched workflows: failures that follow each other closely, from a checkpointed stream."""
-    return failure_bursts.failure_bursts_stream(spark, folder, FEED_FILE, **options)
+    return failure_bursts.failure_bursts_stream(spark, *feed_place(spark, folder, FEED), **options)

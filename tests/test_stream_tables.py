@@ -33,6 +33,7 @@ def tables() -> dict[str, pa.Table]:
     "clean_form_refresh_stream",
     "failed_status_stream",
     "failure_alert_stream",
+    "failure_bursts_stream",
 ])
 def test_table_of_several_files(spark, scratch, tmp_path, job):
     for name, rows in tables().items():
