@@ -38,7 +38,7 @@ def run_status_latest_stream(spark: SparkSession, folder: str, **options) -> Dat
 
 def run_status_hourly_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Hourly status counts per workflow from a checkpointed stream."""
-    return status_feed.run_status_hourly_stream(spark, folder, FEED_FILE, **options)
+    return status_feed.run_status_hourly_stream(spark, *feed_place(spark, folder, FEED), **options)
 
 
 def failure_alert_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
