@@ -33,7 +33,7 @@ def status_event_dedup_stream(spark: SparkSession, folder: str, **options) -> Da
 
 def run_status_latest_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Latest status per run, upserted by a checkpointed stream."""
-    return status_feed.run_status_latest_stream(spark, folder, FEED_FILE, **options)
+    return status_feed.run_status_latest_stream(spark, *feed_place(spark, folder, FEED), **options)
 
 
 def run_status_hourly_stream(spark: SparkSession, folder: str, **options) -> DataFrame:

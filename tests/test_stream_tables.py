@@ -35,6 +35,7 @@ def tables() -> dict[str, pa.Table]:
     "failure_alert_stream",
     "failure_bursts_stream",
     "run_status_hourly_stream",
+    "run_status_latest_stream",
 ])
 def test_table_of_several_files(spark, scratch, tmp_path, job):
     for name, rows in tables().items():
