@@ -9,7 +9,6 @@ from fieldwatch.sources.tables import load, table_path
 from fieldwatch.streaming import failure_bursts, form_feed, status_feed, submission_counts
 
 FEED = "status_changes"
-FEED_FILE = f"{FEED}.parquet"
 
 
 def feed_place(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
@@ -28,7 +27,7 @@ def failed_status_stream(spark: SparkSession, folder: str, **options) -> DataFra
 
 def status_event_dedup_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Status events without redeliveries, from a checkpointed stream."""
-    return status_feed.status_event_dedup_stream(spark, folder, FEED_FILE, **options)
+    return status_feed.status_event_dedup_stream(spark, *feed_place(spark, folder, FEED), **options)
 
 
 def run_status_latest_stream(spark: SparkSession, folder: str, **options) -> DataFrame:

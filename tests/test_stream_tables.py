@@ -36,6 +36,7 @@ def tables() -> dict[str, pa.Table]:
     "failure_bursts_stream",
     "run_status_hourly_stream",
     "run_status_latest_stream",
+    "status_event_dedup_stream",
 ])
 def test_table_of_several_files(spark, scratch, tmp_path, job):
     for name, rows in tables().items():
