@@ -54,7 +54,7 @@ def clean_form_refresh_stream(spark: SparkSession, folder: str, **options) -> Da
 
 def submission_counts_refresh(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Submissions per form file and visit date, kept current by a checkpointed stream."""
-    return submission_counts.submission_counts_refresh(spark, folder, "form_rows.parquet", **options)
+    return submission_counts.submission_counts_refresh(spark, *feed_place(spark, folder, "form_rows"), **options)
 
 
 def failure_bursts_stream(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -37,6 +37,7 @@ def tables() -> dict[str, pa.Table]:
     "run_status_hourly_stream",
     "run_status_latest_stream",
     "status_event_dedup_stream",
+    "submission_counts_refresh",
 ])
 def test_table_of_several_files(spark, scratch, tmp_path, job):
     for name, rows in tables().items():
