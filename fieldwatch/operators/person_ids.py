@@ -35,12 +35,13 @@ def one_edit_keys(text: Column | str, whole: int, shortened: int) -> Column:
 def extid_typo_matches(members: DataFrame, participants: DataFrame) -> DataFrame:
     """Member ids that the roster doesn't know, with each roster id one edit away and how often they are listed.
 
-    Both sides are indexed by their ids with characters left out, so only ids that match are ever paired.
+    Both sides are indexed by their ids with characters left out, so only ids that match are ever paired.  The index
+    is many times larger than the table it comes from, by whose size Spark would choose to broadcast it.
     """
     roster = participants.select(plain_id("extid").alias("roster_extid")).where("roster_extid is not null").distinct()
     unknown = (members.select(plain_id("extid").alias("extid")).where("extid is not null")
                .groupBy("extid").agg(F.count(F.lit(1)).alias("listings"))
-               .join(roster, F.col("extid") == F.col("roster_extid"), "left_anti"))
+               .join(roster.hint("merge"), F.col("extid") == F.col("roster_extid"), "left_anti"))
     return (unknown.select("extid", "listings", F.inline(one_edit_keys("extid", -1, -2)))
-            .join(roster.select("roster_extid", F.inline(one_edit_keys("roster_extid", -2, -1))), ["place", "rest"])
+            .join(roster.select("roster_extid", F.inline(one_edit_keys("roster_extid", -2, -1))).hint("merge"), ["place", "rest"])
             .select("extid", "roster_extid", "listings").distinct())

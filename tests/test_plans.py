@@ -44,3 +44,11 @@ def test_latest_snapshot_filter_reaches_scan(spark, data_dir):
 def test_recent_worker_filter_reaches_scan(spark, data_dir):
     text = plan(monitoring.top_workers_p7d(spark, f"{data_dir}/sf0.001"))
     assert "GreaterThanOrEqual(todays_date,2024-01-19)" in text
+
+
+def test_person_id_index_is_not_broadcast(spark, scratch):
+    """The roster is small as a file, its index of shortened ids is not."""
+    ids = spark.createDataFrame([(f"ABC-{n:07}-01",) for n in range(50)], "extid string")
+    for name in ("member_rows", "participants"):
+        ids.write.parquet(f"{scratch}/{name}.parquet")
+    assert "BroadcastExchange" not in plan(monitoring.extid_typo_matches(spark, scratch))
