@@ -11,6 +11,7 @@ a vocabulary of this kind weights alone would prefer other, shorter ones.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +26,9 @@ SPACE = "▁"
 PARTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 KNOWN_PARTS = 250_000   # remembered by each Python worker, at about 200 bytes each
 KNOWN_PAIRS = 200_000
+OTHER = 1 << 20   # a character outside the vocabulary has this plus its code point for a number
+START = 3 * OTHER   # the number of the empty piece before a part
+ROWS = 512   # converted at a time, so that a worker holds few texts and their ids at once
 
 
 class PieceMachine:
@@ -49,8 +53,11 @@ class PieceMachine:
                 self.ids[piece], self.score[piece] = i, model.get_score(i)
                 self.output.append(piece.replace(SPACE, " ").encode())
         self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}   # the longest piece that starts with these three characters
+        for piece in self.ids:
+            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 2))
         self.touching = {p[k:k + 2] for p in self.ids for k in range(len(p) - 1)}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -66,54 +73,63 @@ class PieceMachine:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def follows(self, left: str, right: str) -> bool:
-        """The pair acceptor, built arc by arc as texts need it; the start of a part is an empty left piece."""
-        key = (left, right)
-        found = self.pairs.get(key)
-        if found is None:
-            if len(self.pairs) > KNOWN_PAIRS:
-                self.pairs.clear()
-            found = self.pairs[key] = self.merged(left + right) == ([left, right] if left else [right])
+    def follows(self, pair: int, left: str, right: str) -> bool:
+        """Add an arc to the pair acceptor, which is built as texts need it; the start of a part is an empty left piece."""
+        if len(self.pairs) > KNOWN_PAIRS:
+            self.pairs.clear()
+        found = self.pairs[pair] = self.merged(left + right) == ([left, right] if left else [right])
         return found
 
-    def shortest_path(self, text: str) -> list[str]:
-        """Pieces of one part.
+    def shortest_path(self, text: str) -> list[int]:
+        """Numbers of the pieces of one part: their ids, or ``OTHER`` and more for characters outside the vocabulary.
 
         A state of the composed machine is a position and the piece that ends there.  The acceptor leaves
         exactly one path to the end, so the first complete path is the shortest one, and its cost
         need not be compared with others.  Long pieces are tried first; dead states are not tried again.
         """
-        ids, n = self.ids, len(text)
-        path: list[str] = []
-        ends = [0]
-        tries = [min(n, self.longest)]
+        ids, pairs, reach, n = self.ids, self.pairs, self.reach, len(text)
+        path: list[int] = []
+        pieces = [""]
         dead: set[tuple[int, str]] = set()
-        while ends[-1] < n:
-            at, last = ends[-1], path[-1] if path else ""
-            to = tries[-1]
+        at, last, before = 0, "", START
+        to = min(n, reach.get(text[:3], 2))
+        while at < n:
             while to > at:
                 piece = text[at:to]
+                number = ids.get(piece)
+                if number is None and to == at + 1:
+                    number = OTHER + ord(piece)
+                if number is not None:
+                    pair = before << 22 | number
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        fits = self.follows(pair, last, piece)
+                    if fits and not (dead and (to, piece) in dead):
+                        break
                 to -= 1
-                if (piece in ids or to == at) and (to + 1, piece) not in dead and self.follows(last, piece):
-                    tries[-1] = to
-                    path.append(piece)
-                    ends.append(to + 1)
-                    tries.append(min(n, to + 1 + self.longest))
-                    break
             else:
-                dead.add((at, path.pop()))
-                ends.pop()
-                tries.pop()
+                dead.add((at, last))
+                pieces.pop()
+                path.pop()
+                to = at - 1
+                at -= len(last)
+                last, before = pieces[-1], path[-1] if path else START
+                continue
+            path.append(number)
+            pieces.append(piece)
+            at, last, before = to, piece, number
+            to = min(n, at + reach.get(text[at:at + 3], 2))
         return path
 
     def part(self, text: str) -> bytes:
         """Ids of a part that no piece crosses, as little-endian 32-bit numbers."""
-        ids: list[int] = []
-        cuts = [k for k in range(1, len(text)) if text[k - 1:k + 1] not in self.touching]
-        for a, b in zip([0, *cuts], [*cuts, len(text)]):
-            for piece in self.shortest_path(text[a:b]) if b - a > 1 else [text[a:b]]:
-                ids += [self.ids[piece]] if piece in self.ids else [self.spelled[c] for c in piece.encode()]
-        return np.array(ids, "<u4").tobytes()
+        cuts = [0, len(text)]
+        if len(text) > self.longest:   # no piece holds the two characters around a cut
+            cuts[1:1] = [k for k in range(1, len(text)) if text[k - 1:k + 1] not in self.touching]
+        numbers = [i for a, b in zip(cuts, cuts[1:]) for i in self.shortest_path(text[a:b])]
+        if max(numbers) >= OTHER:
+            numbers = [i for n in numbers for i in ([n] if n < OTHER else [self.spelled[c] for c in chr(n - OTHER).encode()])]
+        return array("I", numbers).tobytes()
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -147,9 +163,11 @@ def _replace(docs: DataFrame, old: str, new: T.StructField, convert) -> DataFram
     keep = [f for f in docs.schema.fields if f.name not in (old, new.name)]
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in found:
-            columns = [batch[f.name] for f in keep] + [convert(batch[old])]
-            yield pa.RecordBatch.from_arrays(columns, [*[f.name for f in keep], new.name])
+        for whole in found:
+            for start in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(start, ROWS)
+                columns = [batch[f.name] for f in keep] + [convert(batch[old])]
+                yield pa.RecordBatch.from_arrays(columns, [*[f.name for f in keep], new.name])
 
     return docs.select(*[F.col(f"`{f.name}`") for f in keep], old).mapInArrow(batches, T.StructType([*keep, new]))
 

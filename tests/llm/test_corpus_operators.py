@@ -13,8 +13,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import corpus_pipeline
 from fieldwatch.llm import (digest_index, licenses, mixing, near_duplicates, pieces, quality, shards, token_files,
@@ -331,3 +333,11 @@ def test_short_notices_and_other_versions(spark):
     assert sorted((r.doc_id, r.license, r.first_word) for r in licenses.scan_licenses(docs).collect()) == [
         (1, "all rights reserved", 3), (2, "MIT", 0), (3, "CC-BY-NC-3.0", 0), (5, "CC-BY-SA-3.0", 0), (6, "Apache-2.0", 0),
         (7, "CC-BY-NC-4.0", 0)]
+
+
+def test_texts_are_converted_some_at_a_time(spark):
+    """Each row gets the number of rows that were converted together with it."""
+    rows = spark.range(3000).coalesce(1).selectExpr("id as doc_id", "string(id) as text")
+    together = pieces._replace(rows, "text", T.StructField("n", T.IntegerType()), lambda texts: pa.array([len(texts)] * len(texts), pa.int32()))
+    found = together.collect()
+    assert [r.doc_id for r in found] == list(range(3000)) and max(r.n for r in found) <= pieces.ROWS
