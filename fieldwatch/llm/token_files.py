@@ -9,9 +9,11 @@ document.  Spark's writer commits the files, so lost executors leave no partial
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from string import punctuation
 
 import numpy as np
@@ -29,6 +31,7 @@ PLANES = 4
 SEGMENTS = ("part int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
             "block_ids array<int>, planes array<binary>")
 KNOWN_WORDS = 1_000_000   # words remembered by each Python worker
+JOINED_WORDS = 64         # new words given to the tokenizer in one text
 PUNCTUATION = punctuation.encode()
 
 
@@ -41,14 +44,33 @@ class WordEncoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.marks = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix and all(letter + suffix in vocabulary for letter in ByteLevel.alphabet()):
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
+
+    def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of letters, many in one text, which takes the tokenizer less time.
+
+        Each leaves one token that ends a word.  Where there are more, letters were normalised into something else,
+        and where there are none, the vocabulary does not mark ends; such words are encoded one by one.
+        """
+        groups = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, np.uint32)]) + 1) * PLANES
+            if len(ends) == len(group):
+                yield from (ids[a:b] for a, b in pairwise([0, *ends.tolist()]))
+            else:
+                yield from self._encode(group)
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words not met before.
@@ -58,15 +80,17 @@ class WordEncoder:
         """
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        cut = {}
-        for w in new:
-            core = w.rstrip(PUNCTUATION)
-            apart = core[-1:].isalnum() and not any(m in w.lower() for m in self.marks)
-            cut[w] = (core, w[len(core):]) if apart else (w, b"")
-        pieces = list({p for pair in cut.values() for p in pair if p and p not in self.known})
-        self.known.update(zip(pieces, self._encode(pieces)))
-        self.known[b""] = b""
+        new = words.difference(self.known)
+        folded = b" ".join(new).lower()
+        marks = [m for m in self.marks if m in folded]
+        marked = {w for w in new if any(m in w.lower() for m in marks)} if marks else set()
+        cut = {w: (core, w[len(core):]) for w in new - marked
+               if len(core := w.rstrip(PUNCTUATION)) < len(w) and core[-1:].isalnum()}
+        pieces = new.difference(cut).union(*cut.values()).difference(self.known)
+        letters = [p for p in pieces - marked if p.decode().isalpha()]
+        others = list(pieces.difference(letters))
+        self.known.update(zip(letters, self._encode_joined([p.decode() for p in letters])))
+        self.known.update(zip(others, self._encode([p.decode() for p in others])))
         for w, (core, rest) in cut.items():
             self.known[w] = self.known[core] + self.known[rest]
 
@@ -81,7 +105,11 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker."""
+    """One encoder for all tasks of a Python worker.
+
+    Spark runs a task on every core, so threads of the tokenizer would only wait for each other.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
 
 

@@ -9,6 +9,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -231,6 +233,29 @@ def test_marks_inside_words_stay_one_token():
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_joined_words_keep_their_own_ids():
+    path = vocabulary("word_bpe_49k.json")
+    # Some letters are normalised into a letter and a mark, which then stand apart.
+    texts = [" ".join(f"{a}{b}" for a in "abcdefghij" for b in ("one", "É", "字", "ß")), "İstanbul \u0958a \u0958 x\u0958 end", "ﬁ ª ǅ"]
+    for some in (texts, texts[:1], texts[1:]):
+        encoder = token_files.WordEncoder(path)
+        for text, ids in zip(some, encoder.encode(some)):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_encoding_starts_no_threads_beside_the_task():
+    code = """if True:
+        import os, sys
+        from fieldwatch.llm import token_files
+        encoder = token_files.word_encoder(sys.argv[1])
+        before = len(os.listdir("/proc/self/task"))
+        list(encoder.encode([" ".join(f"w{i}" for i in range(5000))]))
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    run = subprocess.run([sys.executable, "-c", code, vocabulary("word_bpe_49k.json")], env=env, capture_output=True, text=True, check=True)
+    assert int(run.stdout) == 0
+
+
 def test_packed_blocks_return_unchanged():
     ids = np.arange(150_000, dtype="<u4").tobytes()
     assert token_files.unpack(*token_files.pack(ids)) == ids and token_files.unpack(*token_files.pack(b"")) == b""
