@@ -37,8 +37,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every near-duplicate class."""
-    judged = near_duplicates.find_near_duplicates(docs)
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    dropped = near_duplicates.find_near_duplicates(docs).where("not kept").select("doc_id").checkpoint()
+    return near_duplicates.without_ids(docs, dropped)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwatch.llm.words import unused
 from fieldwatch.session import shared_dir
 
 BAND_ROWS = 5
@@ -177,21 +178,44 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, shingles array<bigint>")
 
 
-def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """doc_id and text of the documents in ``wanted`` (doc_id, distinct).
+def id_bits(ids: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """A table (row, bits) with one bit for every hash value of an id in ``ids`` (doc_id), and an id's row and bit in it.
 
-    Most other texts are left out before anything is shuffled, by a table with one bit for every hash value of an
-    id.  It has at most ``FILTER_ROWS`` rows at any size of the input; ids that share a bit are told apart by the join.
+    It has at most ``FILTER_ROWS`` rows at any size of the input, so that it can always be broadcast.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_ROWS))
-    row, bit = F.shiftright(place, 6).alias("row"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit")
-    bits = (wanted.select(row, bit).groupBy("row")
+    row, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    bits = (ids.select(row.alias("row"), bit.alias("bit")).groupBy("row")
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("bits")))
-    return (docs.select("doc_id", "text", row, bit).join(F.broadcast(bits), "row")
+    return bits, row, bit
+
+
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``wanted`` (doc_id, distinct).
+
+    Most other texts are left out before anything is shuffled; ids that share a bit are told apart by the join.
+    """
+    bits, row, bit = id_bits(wanted)
+    return (docs.select("doc_id", "text", row.alias("row"), bit.alias("bit")).join(F.broadcast(bits), "row")
             .where(F.getbit("bits", "bit") == 1).select("doc_id", "text")
             .join(wanted, "doc_id"))   # a semi-join would be moved below the filter
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, ...; stored) but for those in ``unwanted`` (doc_id; stored); a null id stays.
+
+    Only rows that share a bit with an unwanted id are shuffled; all others, with their texts, stay where they are.
+    """
+    bits, row, bit = id_bits(unwanted)
+    its_row, its_bits, gone = unused(docs.columns, "row", "bits", "gone")
+    marked = docs.join(F.broadcast(bits.toDF(its_row, its_bits)), row == F.col(its_row), "left")
+    shares = F.coalesce(F.getbit(its_bits, bit) == 1, F.lit(False))
+    # An anti-join would be moved below the filter.
+    told_apart = (marked.where(shares).join(unwanted.select("doc_id", F.lit(True).alias(gone)), "doc_id", "left")
+                  .where(F.col(gone).isNull()))
+    return marked.where(~shares).select(docs.columns).unionByName(told_apart.select(docs.columns))
+
+
 def with_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``pairs`` (a, b, ...) with set size and signature of both."""
     def side(name: str) -> DataFrame:
@@ -246,14 +270,14 @@ def promising(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def linked(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the candidate pairs ``likely`` (a, b; stored) whose full sets are similar enough."""
+    """Those of the candidate pairs ``likely`` (a, b, ...; stored) whose full sets are similar enough."""
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
     sets = full_sets(with_ids(docs, needed), words).checkpoint()
     both = (likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    return (both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select("a", "b"))
+    return (both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select(likely.columns))
 
 
 def with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -332,12 +356,12 @@ def across_classes(members: DataFrame, roots: DataFrame, sketches: DataFrame, pe
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Smallest id reachable (root) for every id that occurs in ``links`` (a, b).
+    """Smallest id reachable (root) for every id that occurs in ``links`` (a, b; stored).
 
     Every round hooks each id's label to the smallest label among its neighbours and then follows
     labels one step further, which about halves the distance left.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     labels = both.groupBy("a").agg(F.min("b").alias("near")).select(
         F.col("a").alias("id"), F.least("a", "near").alias("root")).checkpoint()
     while True:
@@ -356,6 +380,18 @@ def components(links: DataFrame) -> DataFrame:
                   .select("id", F.least("next", "beyond").alias("root")).checkpoint())
 
 
+def join_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (id, root) after ``links`` (root_a, root_b; stored) have joined some of the classes.
+
+    Only those classes are searched again, by their roots, and not all links that led to them.
+    """
+    joined = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moved = (roots.join(joined.select(F.col("id").alias("root"), F.col("root").alias("least")), "root", "left")
+             .select("id", F.coalesce("least", "root").alias("root")))
+    # A document that had no link before was its own class, which roots does not list.
+    return moved.unionByName(joined.join(roots, "id", "left_anti")).checkpoint()
+
+
 def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -389,17 +425,16 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     roots = components(links)
     # First the most similar pairs of every two classes, which joins most of those that belong together.
     best = across_classes(members, roots, same, percent, FIRST_PAIRS).checkpoint()
-    more = linked(best.select("a", "b"), docs, words, percent).checkpoint()
+    more = linked(best.drop("cut"), docs, words, percent).checkpoint()
     unsettled = best.where("cut").select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct().checkpoint()
     before = roots
     if not more.isEmpty():
-        links = links.unionByName(more)
-        roots = components(links)
+        roots = join_classes(roots, more)
     if not unsettled.isEmpty():   # then all pairs of classes that have further ones
         left = with_roots(members.select("doc_id", "bucket"), before).join(unsettled, "root", "left_semi")
-        more = linked(across_classes(left, roots, same, percent, None).select("a", "b").checkpoint(), docs, words, percent).checkpoint()
+        more = linked(across_classes(left, roots, same, percent, None).drop("cut").checkpoint(), docs, words, percent).checkpoint()
         if not more.isEmpty():
-            roots = components(links.unionByName(more))
+            roots = join_classes(roots, more)
     classes = (same.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .select("set_hash", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")).checkpoint())
     return (sketches.join(classes, ["set_hash", "n_shingles"], "left")

@@ -178,6 +178,24 @@ def test_near_copies_assembled_from_common_passages(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates.find_near_duplicates(docs, 2).collect()} == expected
 
 
+def test_further_links_join_classes(spark):
+    roots = spark.createDataFrame([(1, 1), (4, 1), (2, 2), (5, 2), (3, 3), (6, 3)], "id bigint, root bigint").checkpoint()
+    links = spark.createDataFrame([(2, 3), (2, 3), (0, 3), (8, 9)], "root_a bigint, root_b bigint").checkpoint()
+    got = {tuple(r) for r in near_duplicates.join_classes(roots, links).collect()}
+    assert got == {(1, 1), (4, 1), (0, 0), (2, 0), (5, 0), (3, 0), (6, 0), (8, 8), (9, 8)}
+
+
+def test_pipeline_drops_near_copies_without_moving_other_texts(spark, scratch):
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = [(i, f"{text} v{i}" if i in (3, 70) else f"text {i} of some") for i in range(100)]
+    spark.createDataFrame([*rows, (None, "no id")], "doc_id bigint, text string").write.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{scratch}/docs"), scratch)
+    assert {tuple(r) for r in kept.collect()} == {*rows, (None, "no id")} - {rows[70]}
+    # Rows that share no bit with a dropped id reach the result by a branch of their own, without a shuffle by id.
+    tree = kept._jdf.queryExecution().sparkPlan().toString().split("\n")
+    assert tree[0].startswith("Union") and not any("SortMergeJoin" in line for line in tree if line.startswith(":"))
+
+
 def test_quality_counts(spark, odd, empty):
     texts = dict([(i, t) for i, t, *_ in ODD if t != LONG] + [
         (10, "a b c a b c d"), (11, "x x x x x"), (12, "l1 #\n l1 #\nl1 #\n\n\nq"), (13, "p q r s\tp q r t p q r")])
